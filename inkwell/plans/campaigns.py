@@ -51,7 +51,15 @@ def campaign_days(campaigns: DataFrame) -> DataFrame:
 
 def campaign_delivery(campaigns: DataFrame, pageviews: DataFrame) -> DataFrame:
     """Per campaign: distinct in-flight page-view ids and summed in-flight impressions."""
-    views = dated_views(pageviews)
+    return campaign_delivery_from_days(campaigns, dated_views(pageviews))
+
+
+def campaign_delivery_from_days(campaigns: DataFrame, views: DataFrame) -> DataFrame:
+    """Campaign delivery from (article_id, pageview_id, day, ad_impressions) rows.
+
+    Rows may be single views or per-(article, id, day) totals; sums and
+    distinct ids come out the same.
+    """
     days = campaign_days(campaigns)
     day_impressions = views.groupBy("article_id", "day").agg(
         F.sum("ad_impressions").alias("impressions"))

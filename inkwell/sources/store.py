@@ -80,30 +80,45 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A Parquet table stored as numbered, immutable versions under one folder."""
+    """A Parquet table stored as numbered, immutable versions under one folder.
+
+    Each write goes to a fresh folder ``v=<number>-<token>``; a version counts
+    once Spark has committed it (``_SUCCESS`` exists).  An interrupted write
+    leaves an uncommitted folder that readers ignore and a retry never reuses.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _committed(self) -> list[int]:
-        versions = []
+    @staticmethod
+    def _number(name: str) -> int | None:
+        if not name.startswith(VERSION_PREFIX):
+            return None
+        digits = name[len(VERSION_PREFIX):].split("-", 1)[0]
+        return int(digits) if digits.isdigit() else None
+
+    def _committed_folders(self) -> dict[int, str]:
+        found = {}
         for name in _children(self.spark, self.path):
-            if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit():
-                if _exists(self.spark, os.path.join(self.path, name, "_SUCCESS")):
-                    versions.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(versions)
+            number = self._number(name)
+            if number is not None and _exists(self.spark, os.path.join(self.path, name, "_SUCCESS")):
+                found[number] = name
+        return found
 
     def _all(self) -> list[int]:
-        return sorted(int(n[len(VERSION_PREFIX):]) for n in _children(self.spark, self.path)
-                      if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit())
+        return sorted(n for n in (self._number(c) for c in _children(self.spark, self.path))
+                      if n is not None)
 
     def version_path(self, version: int) -> str:
-        return os.path.join(self.path, f"{VERSION_PREFIX}{version:06d}")
+        folders = self._committed_folders()
+        if version not in folders:
+            raise FileNotFoundError(f"version {version} of {self.path} is not committed")
+        return os.path.join(self.path, folders[version])
 
     def current_version(self) -> int | None:
-        committed = self._committed()
-        return committed[-1] if committed else None
+        committed = self._committed_folders()
+        return max(committed) if committed else None
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -117,9 +132,16 @@ class VersionedTable:
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and return its number once committed."""
         taken = self._all()
-        version = (taken[-1] + 1) if taken else 1
+        return self.write_version(df, (taken[-1] + 1) if taken else 1, partition_by)
+
+    def write_version(self, df: DataFrame, version: int,
+                      partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as version ``version``; a committed version is never replaced."""
+        if version in self._committed_folders():
+            raise FileExistsError(f"version {version} of {self.path} is already committed")
+        folder = os.path.join(self.path, f"{VERSION_PREFIX}{version:06d}-{uuid.uuid4().hex[:8]}")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
+        writer.parquet(folder)
         return version
