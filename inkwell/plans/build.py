@@ -3,10 +3,10 @@
 Models are built in a fixed dependency order (a straight sequence of calls,
 no scheduler).  After a model is built its declared tests run at once; a
 model is built only when every model it reads was built and passed all its
-tests.  Staging models stay views; intermediates are checkpointed to the
-shared workspace; marts and the spine are written as versioned Parquet
-tables and read back, so dependants and tests read stored results instead
-of recomputing them.  A failing test never aborts the run.
+tests.  Staging models stay views; intermediates, marts and the spine are
+written as versioned Parquet tables in the shared workspace and read back,
+so dependants and tests read stored, column-prunable results instead of
+recomputing them.  A failing test never aborts the run.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from inkwell.plans.engagement import article_engagement, article_performance
 from inkwell.plans.readers import acquisition_funnel, reader_dimension, reader_revenue
 from inkwell.plans.subscriptions import subscription_revenue_daily, time_spine
 from inkwell.sources import RawTables
-from inkwell.sources.store import VersionedTable, job_folder, materialize
+from inkwell.sources.store import VersionedTable, job_folder
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class Node:
     name: str
     inputs: tuple[str, ...]
     build: Callable[[dict[str, DataFrame]], DataFrame]
-    keep: str  # "view", "checkpoint" or "table"
+    keep: str  # "view" (never stored) or "table" (written as a versioned Parquet table)
 
 
 def model_graph(spark: SparkSession, raw: RawTables, as_of: dt.date = REPORT_DAY,
@@ -57,10 +57,10 @@ def model_graph(spark: SparkSession, raw: RawTables, as_of: dt.date = REPORT_DAY
              lambda m: staging.stg_paywall_events_of(raw.paywall), "view"),
         Node("int_article_engagement", ("stg_pageviews", "stg_ad_campaigns"),
              lambda m: article_engagement(m["stg_pageviews"], m["stg_ad_campaigns"]),
-             "checkpoint"),
+             "table"),
         Node("int_reader_revenue", ("stg_readers", "stg_subscriptions", "stg_pageviews"),
              lambda m: reader_revenue(m["stg_readers"], m["stg_subscriptions"],
-                                      m["stg_pageviews"], as_of), "checkpoint"),
+                                      m["stg_pageviews"], as_of), "table"),
         Node("fct_article_performance", ("stg_articles", "int_article_engagement"),
              lambda m: article_performance(m["stg_articles"], m["int_article_engagement"], clock),
              "table"),
@@ -87,8 +87,6 @@ def keep(node: Node, df: DataFrame, folder: str) -> DataFrame:
     """Store a built model as its node asks and return the stored result."""
     if node.keep == "view":
         return staging.publish_view(df, node.name)
-    if node.keep == "checkpoint":
-        return materialize(df)
     table = VersionedTable(df.sparkSession, os.path.join(folder, node.name))
     table.write(df)
     return table.read()
