@@ -38,14 +38,20 @@ def date_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str,
                     .alias(column)))
 
 
-def flight_days(intervals: DataFrame, start: str, end: str, day: str = "day") -> DataFrame:
+def flight_days(intervals: DataFrame, start: str, end: str, day: str = "day",
+                lowest: Column | None = None, highest: Column | None = None) -> DataFrame:
     """Explode each row's inclusive [start, end] date range into one row per day.
 
-    Rows with a NULL bound or an end before the start produce no days.
+    Rows with a NULL bound or an end before the start produce no days.  With
+    ``lowest`` / ``highest`` (e.g. scalar subqueries over the days that can
+    match) each range is first clipped to them, so a dirty flight reaching
+    far into the future costs no more than the span of real data.
     """
+    lo = F.col(start) if lowest is None else F.greatest(F.col(start), lowest)
+    hi = F.col(end) if highest is None else F.least(F.col(end), highest)
     valid = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull()
-                            & (F.col(start) <= F.col(end)))
-    return valid.withColumn(day, F.explode(F.sequence(F.col(start), F.col(end))))
+                            & (F.col(start) <= F.col(end)) & (lo <= hi))
+    return valid.withColumn(day, F.explode(F.sequence(lo, hi)))
 
 
 def in_force_balances(events: DataFrame, group_cols: list[str], date_col: str,

@@ -42,11 +42,19 @@ def dated_views(pageviews: DataFrame) -> DataFrame:
                     "ad_impressions"))
 
 
-def campaign_days(campaigns: DataFrame) -> DataFrame:
-    """One row per campaign and flight day; NULL or inverted flights give none."""
+def campaign_days(campaigns: DataFrame, views: DataFrame | None = None) -> DataFrame:
+    """One row per campaign and flight day; NULL or inverted flights give none.
+
+    Given the dated views, flights are clipped to the first and last view day,
+    outside which no view can be delivered.
+    """
+    lowest = highest = None
+    if views is not None:
+        lowest = views.agg(F.min("day")).scalar()
+        highest = views.agg(F.max("day")).scalar()
     return flight_days(campaigns.select("campaign_id", "article_id", "flight_start_date",
                                         "flight_end_date"),
-                       "flight_start_date", "flight_end_date", "day")
+                       "flight_start_date", "flight_end_date", "day", lowest, highest)
 
 
 def campaign_delivery(campaigns: DataFrame, pageviews: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def campaign_delivery_from_days(campaigns: DataFrame, views: DataFrame) -> DataF
     Rows may be single views or per-(article, id, day) totals; sums and
     distinct ids come out the same.
     """
-    days = campaign_days(campaigns)
+    days = campaign_days(campaigns, views)
     day_impressions = views.groupBy("article_id", "day").agg(
         F.sum("ad_impressions").alias("impressions"))
     id_days = (views.where(F.col("pageview_id").isNotNull())
@@ -117,7 +125,7 @@ def daily_delivery(campaigns: DataFrame, articles: DataFrame, pageviews: DataFra
     per_day = views.groupBy("article_id", "day").agg(
         F.count_distinct("pageview_id").alias("campaign_pageviews"),
         F.sum("ad_impressions").alias("delivered_impressions"))
-    days = campaign_days(known_campaigns(campaigns, articles))
+    days = campaign_days(known_campaigns(campaigns, articles), views)
     hit = days.join(per_day, ["article_id", "day"], "inner")
     so_far = Window.partitionBy("campaign_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

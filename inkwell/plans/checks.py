@@ -194,9 +194,12 @@ def failures_of_model(model: str, tests: list[DataTest],
         elif t.test == COMBINATION:
             frames.append(count_rows(repeated_tuples(df, t.columns)).select(*_label(t), "failures"))
         elif t.test == "relationships":
-            parent = models[t.args["to"]]
-            frames.append(count_rows(orphan_rows(df.select(t.column), t.column, parent,
-                                                 t.args["field"])).select(*_label(t), "failures"))
+            # Count child rows per key first, so a hot key reaches the anti join as one row.
+            per_key = (df.where(F.col(t.column).isNotNull()).groupBy(t.column)
+                       .agg(F.count(F.lit(1)).alias("rows")))
+            orphans = orphan_rows(per_key, t.column, models[t.args["to"]], t.args["field"])
+            frames.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint")
+                                      .alias("failures")).select(*_label(t), "failures"))
     return frames
 
 

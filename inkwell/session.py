@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 #  - adaptive execution with skew-join splitting and partition coalescing, so a
 #    hot article or reader is split at run time and small stages shrink;
 #  - ANSI mode, so a bad cast fails loudly instead of producing NULL.
+# On a cluster also size spark.sql.shuffle.partitions to the input (AQE then coalesces
+# small partitions to spark.sql.adaptive.advisoryPartitionSizeInBytes) and set
+# spark.checkpoint.dir to a shared folder: stored models and stream checkpoints go there.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -22,6 +25,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (de-duplication keys, open windows) lives in RocksDB on local disk
+    # and in the checkpoint, not on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
