@@ -40,15 +40,15 @@ def _text(col: str) -> Column:
 def classifier(categorical: list[str], numeric: list[str], label: str = "label",
                reg: float = 0.01) -> Pipeline:
     """One-hot encoded categoricals plus numeric columns into a logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep")
-                for c in categorical]
+    indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}__idx" for c in categorical],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
                             outputCols=[f"{c}__vec" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}__vec" for c in categorical] + numeric,
                                 outputCol="features", handleInvalid="keep")
     model = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg,
-                               elasticNetParam=0.0, maxIter=50, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+                               elasticNetParam=0.0, maxIter=25, standardization=True)
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def positive_probability(scored: DataFrame) -> Column:

@@ -19,8 +19,9 @@ def test_paywall_scores_hold_out_only_and_rank_well(spark, sf01):
     held = raw.where(F.col("paywall_event_id") % 5 == 0)
     assert scores.count() == held.count()
     assert scores.where((F.col("conversion_score") < 0) | (F.col("conversion_score") > 1)).count() == 0
-    labels = held.select("paywall_event_id", F.col("conversion_status")
-                         .isin("converted", "trial_started").cast("int").alias("label"))
+    converted = F.coalesce(F.col("conversion_status").isin("converted", "trial_started"),
+                           F.lit(False))
+    labels = held.select("paywall_event_id", converted.cast("int").alias("label"))
     value = auc(scores, labels, "paywall_event_id", "conversion_score")
     assert value >= 0.65, value
 
