@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from inkwell.functions import cpm, day_of, safe_divide
 from inkwell.operators.intervals import flight_days
 from inkwell.plans.tables import Staged
+from inkwell.sources.store import store_as
 
 CAMPAIGN_COLUMNS = ["campaign_key", "campaign_id", "campaign_name", "advertiser_category",
                     "article_id", "article_key", "section", "primary_channel",
@@ -160,7 +161,8 @@ def ad_campaign_performance_of(staged: Staged) -> DataFrame:
 
 def rpt_ad_campaign_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per-campaign delivery report: booked against in-flight delivered impressions."""
-    return ad_campaign_performance_of(Staged.load(spark, root))
+    return store_as(ad_campaign_performance_of(Staged.load(spark, root)),
+                    "rpt_ad_campaign_performance")
 
 
 def campaign_daily_delivery(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions import cpm, day_of, safe_divide
 from inkwell.plans.tables import Staged
+from inkwell.sources.store import store_as
 
 ENGAGEMENT_COLUMNS = [
     "article_id", "pageviews", "unique_readers", "sessions", "engaged_seconds",
@@ -116,5 +117,6 @@ def int_article_engagement(spark: SparkSession, root: str) -> DataFrame:
 def fct_article_performance(spark: SparkSession, root: str) -> DataFrame:
     """Article fact, full build: attributes, engagement and booked ad totals per article."""
     staged = Staged.load(spark, root)
-    return article_performance(staged.articles,
+    fact = article_performance(staged.articles,
                                article_engagement(staged.pageviews, staged.campaigns))
+    return store_as(fact, "fct_article_performance")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from inkwell.functions import day_of, safe_divide
 from inkwell.plans.clock import REPORT_DAY, day_literal
 from inkwell.plans.tables import Staged
+from inkwell.sources.store import store_as
 
 READER_ATTRIBUTES = ["reader_id", "reader_key", "email_domain", "signup_date",
                      "acquisition_channel", "country", "age_band", "marketing_opt_in"]
@@ -149,11 +150,12 @@ def int_reader_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_readers(spark: SparkSession, root: str) -> DataFrame:
-    """Reader dimension over all readers, as of the reporting day."""
-    return dim_readers_of(Staged.load(spark, root))
+    """Reader dimension over all readers, as of the reporting day, stored as a table."""
+    return store_as(dim_readers_of(Staged.load(spark, root)), "dim_readers")
 
 
 def rpt_reader_acquisition_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Signup-cohort funnel report, as of the reporting day."""
     staged = Staged.load(spark, root)
-    return acquisition_funnel(dim_readers_of(staged), staged.paywall)
+    return store_as(acquisition_funnel(dim_readers_of(staged), staged.paywall),
+                    "rpt_reader_acquisition_funnel")

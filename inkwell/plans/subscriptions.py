@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from inkwell.operators.intervals import date_spine, in_force_balances
 from inkwell.plans.tables import Staged
+from inkwell.sources.store import store_as
 
 GROUP_KEYS = ["plan_name", "billing_period", "status"]
 REVENUE_STATUSES = ["active", "trial"]
@@ -89,4 +90,5 @@ def time_spine(spark: SparkSession, start: dt.date = SPINE_START,
 
 def rpt_subscription_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily subscription balances and recurring revenue by plan, period and status."""
-    return subscription_revenue_daily(Staged.load(spark, root).subscriptions)
+    return store_as(subscription_revenue_daily(Staged.load(spark, root).subscriptions),
+                    "rpt_subscription_revenue_daily")

@@ -145,3 +145,10 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
         return version
+
+
+def store_as(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new versioned table ``name`` in a fresh workspace folder; return it stored."""
+    table = VersionedTable(df.sparkSession, os.path.join(job_folder(df.sparkSession, name), name))
+    table.write(df)
+    return table.read()
