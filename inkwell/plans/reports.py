@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inkwell.operators.intervals import date_spine
 from inkwell.plans.campaigns import ad_campaign_performance_of
