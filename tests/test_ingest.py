@@ -67,3 +67,13 @@ def test_latest_per_key_prefers_later_then_larger_nulls_lowest(spark):
         "k bigint, t bigint, x bigint")
     picked = {r.k: (r.t, r.x) for r in ingest.latest_per_key(rows, "k", ["t", "x"]).collect()}
     assert picked == {1: (10, 5), 2: (3, None)}
+
+
+def test_csv_load_fails_on_malformed_row(spark, tmp_path):
+    # A made-up seed file whose second row has text where an id belongs.
+    path = tmp_path / "bad.csv"
+    path.write_text("article_id,headline,section,author,published_at,primary_channel,word_count,is_premium\n"
+                    "1,ok,News,,2025-01-01 00:00:00,search,5,true\n"
+                    "two,bad,News,,2025-01-01 00:00:00,search,5,true\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        load_seed_csv(spark, str(path), RAW_SCHEMAS["raw_articles"]).collect()
