@@ -31,12 +31,9 @@ def align_null_safe(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     if len(set(all_cols)) != len(all_cols):
         raise ValueError("measure names must be distinct across inputs")
     types = {c: f.schema[c].dataType for f, cols in zip(frames, value_cols) for c in cols}
-    parts = []
-    for i, (f, cols) in enumerate(zip(frames, value_cols)):
-        parts.append(f.select(*keys, *[
-            (F.col(c) if c in cols else F.lit(None).cast(types[c])).alias(c) for c in all_cols
-        ], *[F.lit(j == i).alias(f"__has_{j}") for j in range(len(frames))]))
+    parts = [f.select(*keys, *[(F.col(c) if c in cols else F.lit(None).cast(types[c])).alias(c)
+                               for c in all_cols])
+             for f, cols in zip(frames, value_cols)]
     unioned = reduce(lambda a, b: a.unionByName(b), parts)
-    aggs = [F.max(F.when(F.col(f"__has_{j}"), F.col(c))).alias(c)
-            for j, cols in enumerate(value_cols) for c in cols]
-    return unioned.groupBy(*keys).agg(*aggs)
+    # Each input has at most one row per key, so max() picks that row's value (or NULL).
+    return unioned.groupBy(*keys).agg(*[F.max(c).alias(c) for c in all_cols])
