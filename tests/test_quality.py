@@ -90,3 +90,10 @@ def test_full_build_on_dirty_tables(spark, sf01):
     for name, r in outcome.items():
         if r.status == "skipped":
             assert r.row_count is None and r.failed_tests is None
+
+
+def test_full_build_matches_sql(spark, sf01, odd):
+    from inkwell.plans import sql_text
+    from tests.oracle import assert_same
+    for root in (sf01, odd):
+        assert_same(build.full_build(spark, root), root, sql_text("full_build"))
