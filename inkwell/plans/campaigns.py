@@ -43,16 +43,17 @@ def dated_views(pageviews: DataFrame) -> DataFrame:
                     "ad_impressions"))
 
 
-def campaign_days(campaigns: DataFrame, views: DataFrame | None = None) -> DataFrame:
+def campaign_days(campaigns: DataFrame, viewed_days: DataFrame | None = None) -> DataFrame:
     """One row per campaign and flight day; NULL or inverted flights give none.
 
-    Given the dated views, flights are clipped to the first and last view day,
-    outside which no view can be delivered.
+    Given per-(article, day) view aggregates, flights are clipped to their
+    first and last day, outside which no view can be delivered.  The bounds
+    are scalar subqueries over that small aggregate, not over the raw views.
     """
     lowest = highest = None
-    if views is not None:
-        lowest = views.agg(F.min("day")).scalar()
-        highest = views.agg(F.max("day")).scalar()
+    if viewed_days is not None:
+        lowest = viewed_days.agg(F.min("day")).scalar()
+        highest = viewed_days.agg(F.max("day")).scalar()
     return flight_days(campaigns.select("campaign_id", "article_id", "flight_start_date",
                                         "flight_end_date"),
                        "flight_start_date", "flight_end_date", "day", lowest, highest)
@@ -69,9 +70,9 @@ def campaign_delivery_from_days(campaigns: DataFrame, views: DataFrame) -> DataF
     Rows may be single views or per-(article, id, day) totals; sums and
     distinct ids come out the same.
     """
-    days = campaign_days(campaigns, views)
     day_impressions = views.groupBy("article_id", "day").agg(
         F.sum("ad_impressions").alias("impressions"))
+    days = campaign_days(campaigns, day_impressions)
     id_days = (views.where(F.col("pageview_id").isNotNull())
                .groupBy("article_id", "pageview_id")
                .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")))
@@ -126,7 +127,7 @@ def daily_delivery(campaigns: DataFrame, articles: DataFrame, pageviews: DataFra
     per_day = views.groupBy("article_id", "day").agg(
         F.count_distinct("pageview_id").alias("campaign_pageviews"),
         F.sum("ad_impressions").alias("delivered_impressions"))
-    days = campaign_days(known_campaigns(campaigns, articles), views)
+    days = campaign_days(known_campaigns(campaigns, articles), per_day)
     hit = days.join(per_day, ["article_id", "day"], "inner")
     so_far = Window.partitionBy("campaign_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
