@@ -154,7 +154,7 @@ def cancellation_risk(subscriptions: DataFrame, pageviews: DataFrame,
 def newsletter_features(sends: DataFrame, readers: DataFrame, articles: DataFrame) -> DataFrame:
     unique_sends = sends.dropDuplicates(["send_id"])
     base = unique_sends.select(
-        "send_id", "reader_id", "article_id", "newsletter_name", "sent_at",
+        "send_id", "reader_id", "article_id", "newsletter_name", "sent_at", "send_status",
         F.col("opened_at").isNotNull().cast("double").alias("label"))
     with_article = base.join(articles.select("article_id", "section", "is_premium"),
                              "article_id", "left")
@@ -164,6 +164,7 @@ def newsletter_features(sends: DataFrame, readers: DataFrame, articles: DataFram
     return with_reader.select(
         "send_id", "reader_id", "label",
         _text("newsletter_name").alias("newsletter_name"),
+        _text("send_status").alias("send_status"),
         F.coalesce(F.hour("sent_at").cast("string"), F.lit("(missing)")).alias("hour"),
         F.coalesce(F.dayofweek("sent_at").cast("string"), F.lit("(missing)")).alias("weekday"),
         _text("section").alias("section"), _text("is_premium").alias("is_premium"),
@@ -175,7 +176,10 @@ def newsletter_open_scores(sends: DataFrame, readers: DataFrame,
                            articles: DataFrame) -> DataFrame:
     """Score held-out sends (send_id divisible by 5) for the chance of being opened.
 
-    The reader's history is their open rate over training sends.
+    Features are the newsletter, the delivery outcome recorded at send time
+    (a bounced send is almost never opened), send hour and weekday, the
+    article's section and premium flag, reader attributes, and the reader's
+    history: their open rate over training sends.
     """
     data = newsletter_features(sends, readers, articles)
     train = data.where(~is_holdout("send_id"))
@@ -186,7 +190,8 @@ def newsletter_open_scores(sends: DataFrame, readers: DataFrame,
         "log_sends_seen", F.log1p(F.coalesce(F.col("sends_seen"), F.lit(0)).cast("double")))
     train = data.where(~is_holdout("send_id"))
     held = data.where(is_holdout("send_id"))
-    model = classifier(["newsletter_name", "hour", "weekday", "section", "is_premium",
+    model = classifier(["newsletter_name", "send_status", "hour", "weekday", "section",
+                        "is_premium",
                         "acquisition_channel", "age_band", "marketing_opt_in"],
                        ["reader_open_rate", "log_sends_seen"]).fit(train)
     scored = model.transform(held)

@@ -40,4 +40,4 @@ def test_newsletter_open_scores_beat_chance(spark, sf01):
     held = raw.where(F.col("send_id") % 5 == 0)
     assert scores.count() == held.count()
     labels = held.select("send_id", F.col("opened_at").isNotNull().cast("int").alias("label"))
-    assert auc(scores, labels, "send_id", "open_score") > 0.5
+    assert auc(scores, labels, "send_id", "open_score") > 0.6
