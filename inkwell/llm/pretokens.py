@@ -17,8 +17,9 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-# Entries a worker keeps of each kind before it starts afresh: some 150 bytes each.
-CACHE_ENTRIES = 400_000
+# Entries of a worker's caches of pre-tokens and of chunks: some 200 bytes each, held twice at most.
+PIECES = 400_000
+CHUNKS = 150_000
 # The split of tokenizers whose chunks are independent: contractions, letters, single digits, others.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The same split over lower-case basic Latin text, where Python and the library agree on classes.
@@ -26,38 +27,50 @@ LATIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z
 LATIN = re.compile(r"[!-~¡«»¿À-ÖØ-öø-įĲ-ſ]*")
 
 
-class Pieces(dict):
-    """Ids of single pre-tokens, as little-endian 32-bit integers."""
+class Recent(dict):
+    """A cache that keeps what was used last: a full generation stays at hand while the next one fills."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, size: int):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.size, self.older = size, {}
+
+    def make(self, key):
+        raise NotImplementedError
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHE_ENTRIES:
+    def __missing__(self, key):
+        made = self.older.get(key)
+        if made is None:
+            made = self.make(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
             self.clear()
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = made = np.array(ids, "<u4").tobytes()
+        self[key] = made
         return made
 
 
-class Chunks(dict):
+class Pieces(Recent):
+    """Ids of single pre-tokens, as little-endian 32-bit integers."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(PIECES)
+        self.tokenizer = tokenizer
+
+    def make(self, piece: str) -> bytes:
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+class Chunks(Recent):
     """Ids of white-space separated chunks, put together from their pre-tokens."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
+        super().__init__(CHUNKS)
         self.pieces = Pieces(tokenizer)
 
-    def __missing__(self, chunk: bytes) -> bytes:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
+    def make(self, chunk: bytes) -> bytes:
         text = chunk.decode()
         if "<|" not in text and LATIN.fullmatch(text):
-            made = b"".join(map(self.pieces.__getitem__, LATIN_SPLIT.findall(text.lower())))
-        else:
-            made = self.pieces[text]
-        self[chunk] = made
-        return made
+            return b"".join(map(self.pieces.__getitem__, LATIN_SPLIT.findall(text.lower())))
+        return self.pieces[text]
 
 
 class TextEncoder:

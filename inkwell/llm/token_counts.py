@@ -15,7 +15,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from inkwell.llm.pretokens import CACHE_ENTRIES, read_definition, splits_at_spaces, text_encoder
+from inkwell.llm.pretokens import CHUNKS, Recent, read_definition, splits_at_spaces, text_encoder
 from inkwell.llm.rows import map_rows
 
 # Pre-tokens in the table that all workers share: under 2 MB.
@@ -45,19 +45,15 @@ def frequent_pretokens(docs: DataFrame, text: str = "text", size: int = TABLE_SI
     return [row.word for row in top.collect()]
 
 
-class Lengths(dict):
-    """Lengths in tokens by pre-token: the shared table first, then what this worker has encoded."""
+class Lengths(Recent):
+    """Lengths in tokens of pre-tokens outside the shared table, as this worker has met them."""
 
     def __init__(self, definition: str, table: dict[bytes, int]):
-        super().__init__(table)
+        super().__init__(CHUNKS)
         self.table, self.chunks = table, text_encoder(definition).chunks
 
-    def __missing__(self, chunk: bytes) -> int:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-            self.update(self.table)
-        self[chunk] = n = len(self.chunks[chunk]) // 4
-        return n
+    def make(self, chunk: bytes) -> int:
+        return self.table.get(chunk) or len(self.chunks.make(chunk)) // 4
 
 
 @lru_cache(maxsize=1)
