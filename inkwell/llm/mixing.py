@@ -127,7 +127,8 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int
     width = F.lit(block_words)
     pieces = placed.where("size > 0").select("number", "first", "size", F.explode(F.sequence(
         F.floor(F.col("first") / width), F.floor((F.col("first") + F.col("size") - 1) / width))).alias("block"))
-    return placed, pieces.join(taken, ["number", "block"]).select(
+    # The planner takes the slots for as few as the draws they come from and would broadcast them.
+    return placed, pieces.join(taken.hint("merge"), ["number", "block"]).select(
         "number", "first", F.greatest(F.lit(0), F.col("block") * width - F.col("first")).alias("start"),
         F.least("size", (F.col("block") + 1) * width - F.col("first")).alias("end"), "times")
 
