@@ -18,8 +18,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Entries of a worker's caches of pre-tokens and of chunks: some 200 bytes each, held twice at most.
-PIECES = 400_000
-CHUNKS = 150_000
+PIECES = 500_000
+CHUNKS = 500_000
 # The split of tokenizers whose chunks are independent: contractions, letters, single digits, others.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The same split over lower-case basic Latin text, where Python and the library agree on classes.
