@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from inkwell.llm.rows import map_rows
+from inkwell.llm.rows import map_rows, table_schema
 from inkwell.sources.store import store_as
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -178,8 +178,7 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
                     values[at] = b"\n".join(data[words[a][0]:words[b - 1][1]] for a, b in runs).decode()
                     yield tuple(values)
 
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema)
-    return map_rows(joined.select("row.*", "mix_pieces"), cut, schema, batch_rows=500)
+    return map_rows(joined.select("row.*", "mix_pieces"), cut, table_schema(docs), batch_rows=500)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

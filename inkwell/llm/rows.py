@@ -22,6 +22,16 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
     yields tuples that fit ``schema`` (a DDL string).  Both sides are streamed,
     so a task holds one input slice and at most ``batch_rows`` results.
     """
+    def columns(rows: Iterator[tuple]) -> Iterator[tuple]:
+        made = iter(function(rows))
+        while chunk := list(islice(made, batch_rows)):
+            yield tuple(zip(*chunk))
+
+    return map_to_columns(df, columns, schema)
+
+
+def map_to_columns(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Like ``map_rows``, but ``function`` yields whole columns of rows, such as numpy arrays."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,10 +41,13 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
                     part = batch.slice(start, SLICE)
                     yield from zip(*(column.to_pylist() for column in part.columns))
 
-        made = iter(function(rows()))
-        while chunk := list(islice(made, batch_rows)):
+        for made in function(rows()):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow)],
-                schema=arrow)
+                [pa.array(values, field.type) for values, field in zip(made, arrow)], schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def table_schema(df: DataFrame) -> str:
+    """The columns of ``df`` as a DDL string."""
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from inkwell.llm.pretokens import Recent
 from inkwell.llm.rows import map_rows
+from inkwell.llm.words import window_hashes
 
 UNITS = frozenset("""% percent kg g mg lb lbs oz km m cm mm mi miles mile feet ft inches litres liters l ml
     hours hour minutes minute seconds second days day weeks week months month years year
@@ -62,16 +63,6 @@ def template(words: list[bytes], cache: Words) -> tuple[np.ndarray, np.ndarray]:
             number | unit | name)
 
 
-def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """One 64-bit hash for every ``size`` consecutive hashes."""
-    n = max(0, len(hashes) - size + 1)
-    found = np.zeros(n, np.uint64)
-    for k in range(size):
-        found = (found ^ hashes[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
-        found ^= found >> np.uint64(31)
-    return found
-
-
 def template_windows(texts: DataFrame, bitmap: dict[int, bytes] | None = None) -> DataFrame:
     """``id, window, at, slots, last`` for the windows of a table of ``id, text``.
 

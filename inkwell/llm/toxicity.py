@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from inkwell.llm.pretokens import Recent
-from inkwell.llm.rows import map_rows
+from inkwell.llm.rows import map_rows, table_schema
 from inkwell.sources.store import store_as
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
@@ -134,6 +134,30 @@ class WordWeights(Recent):
         return {bucket: self.weights[bucket] for bucket in word_features(word) if bucket in self.weights}
 
 
+class Scorer:
+    """Scores texts with the weights and bias of a sentence model."""
+
+    def __init__(self, weights: dict[int, float], bias: float):
+        self.known, self.bias = WordWeights(weights), bias
+        self.plain = math.log1p(-1 / (1 + math.exp(-bias)))
+
+    def score(self, text: str | None) -> tuple[float, list[str]]:
+        """The probability that any sentence is toxic, and the spans of those at one half or more."""
+        clean, toxic = 0.0, []
+        for m in SENTENCE.finditer(text or ""):
+            found: dict[int, float] = {}
+            for part in filter(None, map(self.known.__getitem__, m[0].split())):
+                found |= part
+            if not found:
+                clean += self.plain
+                continue
+            p = 1 / (1 + math.exp(-max(-50.0, min(20.0, self.bias + sum(found.values())))))
+            clean += math.log1p(-p)
+            if p >= 0.5:
+                toxic.append(f"{m.start()}:{m.end()}")
+        return -math.expm1(clean), toxic
+
+
 def score_documents(docs: DataFrame, model: tuple[dict[int, float], float], threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, score, predicted, sentences`` of every row of ``docs`` (``doc_id, text``).
 
@@ -144,29 +168,26 @@ def score_documents(docs: DataFrame, model: tuple[dict[int, float], float], thre
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        weights, bias = shared.value
-        known = WordWeights(weights)
-        base = math.log1p(-1 / (1 + math.exp(-bias)))
+        scorer = Scorer(*shared.value)
         for key, text in rows:
-            clean, toxic = 0.0, []
-            for m in SENTENCE.finditer(text or ""):
-                found: dict[int, float] = {}
-                for part in filter(None, map(known.__getitem__, m[0].split())):
-                    found |= part
-                if not found:
-                    clean += base
-                    continue
-                p = 1 / (1 + math.exp(-max(-50.0, min(20.0, bias + sum(found.values())))))
-                clean += math.log1p(-p)
-                if p >= 0.5:
-                    toxic.append(f"{m.start()}:{m.end()}")
-            value = -math.expm1(clean)
+            value, toxic = scorer.score(text)
             yield key, value, int(value >= threshold), ",".join(toxic)
 
     return map_rows(docs.select(F.col("doc_id").cast("bigint"), "text"), score,
                     "doc_id bigint, score double, predicted int, sentences string")
 
 
+def drop_toxic(docs: DataFrame, model: tuple[dict[int, float], float], threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def clean(rows: Iterator[tuple]) -> Iterator[tuple]:
+        scorer = Scorer(*shared.value)
+        yield from (row for row in rows if scorer.score(row[at])[0] < threshold)
+
+    return map_rows(docs, clean, table_schema(docs), batch_rows=500)
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of all ids, whose labels no model sees."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
