@@ -29,7 +29,7 @@ ANCHOR = 6
 # A suffix is compared letter by letter; a letter is the 32-bit hash of so many words.
 LETTER = WINDOW // 4
 # Windows a task gathers before it sends them on: of equal ones among them only the first goes.
-GATHERED = 1 << 19
+GATHERED = 1 << 20
 
 
 def window_anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +122,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     n_removed, kept_sha256`` and ``removed``, the spans of words that go.  Null
     texts have no words.  Ids are taken to be unique; rows without one stay whole.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = docs.select("doc_id", "text")  # without a cast, so both joins share one shuffle of the texts
     known = docs.where("doc_id is not null")
     anchors = map_to_columns(known, _anchors, "doc_id bigint, anchor bigint")
     twice = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
