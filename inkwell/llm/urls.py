@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from inkwell.llm.rows import map_rows
+from inkwell.sources.store import store_as
 
 # A rule names a host with its subdomains, then the path's beginning.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -87,11 +88,21 @@ def bucket(kind: str, word: str) -> int:
 
 
 def page_words(pages: DataFrame, html: str = "html", size: int = VOCABULARY) -> dict[str, int]:
-    """The ``size`` most frequent words of all pages' visible text, with their counts."""
+    """The most frequent words of all pages' visible text with their counts, ``size`` at most.
+
+    They are the words above a frequency that no more than ``size`` exceed, so
+    tasks don't each send that many.
+    """
     text = F.regexp_replace(F.lower(html), "(?s)<script.*?</script>|<style.*?</style>|<[^>]*>", " ")
     words = pages.select(F.explode(F.regexp_extract_all(text, F.lit(r"\p{L}{2,24}"), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    return {row.word: row["count"] for row in top.collect()}
+    counts = store_as(words.groupBy("word").agg(F.count("*").alias("n")), "page-words")
+    level, held, least = F.floor(F.log2("n") * 16), 0, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > size:
+            break
+        least = row.level
+    return {} if least is None else {row.word: row.n for row in counts.where(level >= least).collect()}
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, seeds: tuple[str, ...] = SEEDS,
