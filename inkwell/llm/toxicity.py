@@ -63,29 +63,26 @@ def _telling_features(docs: DataFrame) -> np.ndarray:
                      .limit(FEATURES).collect()], np.int64)
 
 
-def _fit(docs: list[tuple[int, int, list[list[int]]]], features: int, steps: int = 300) -> tuple[np.ndarray, float]:
+def _fit(label: np.ndarray, plain: np.ndarray, of_doc: np.ndarray, row: np.ndarray, column: np.ndarray,
+         features: int, steps: int = 300) -> tuple[np.ndarray, float]:
     """Weights and bias by gradient descent (Adam) on the log loss of the noisy-or.
 
-    A document has its label, its number of sentences without any feature, and
-    the features of each other sentence.
+    A document has its label and its number of ``plain`` sentences, which have no
+    feature.  Of the others, ``of_doc`` names the document; ``row`` and ``column``
+    pair those sentences with their features.
     """
-    label = np.array([toxic for toxic, _, _ in docs], float)
-    plain = np.array([n for _, n, _ in docs], float)
-    sentences = [(doc, found) for doc, (_, _, parts) in enumerate(docs) for found in parts]
-    of_doc = np.array([doc for doc, _ in sentences], np.int64)
-    row = np.repeat(np.arange(len(sentences)), [len(found) for _, found in sentences])
-    column = np.array([feature for _, found in sentences for feature in found], np.int64)
+    docs, sentences = len(label), len(of_doc)
     weights, rate = np.append(np.zeros(features), -6.0), 0.1
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-(weights[-1] + np.bincount(row, weights[column], len(sentences)))))
+        p = 1 / (1 + np.exp(-(weights[-1] + np.bincount(row, weights[column], sentences))))
         base = 1 / (1 + math.exp(-weights[-1]))
-        clean = plain * math.log1p(-base) + np.bincount(of_doc, np.log1p(-np.minimum(p, 1 - 1e-9)), len(docs))
+        clean = plain * math.log1p(-base) + np.bincount(of_doc, np.log1p(-np.minimum(p, 1 - 1e-9)), docs)
         toxic = np.maximum(-np.expm1(clean), 1e-9)
         pull = (1 - label) - label * (1 - toxic) / toxic
         slope = pull[of_doc] * p
         gradient = np.append(np.bincount(column, slope[row], features) + 0.05 * weights[:-1],
-                             slope.sum() + (pull * plain).sum() * base) / len(docs)
+                             slope.sum() + (pull * plain).sum() * base) / docs
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         weights = weights - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return weights[:-1], float(weights[-1])
@@ -113,13 +110,21 @@ def fit_sentence_model(docs: DataFrame, labels: DataFrame, limit: int = FIT_DOCU
         for text, toxic in rows:
             parts = [sorted({k for word in m[0].split() for k in known[word]}) for m in SENTENCE.finditer(text or "")]
             found = [part for part in parts if part]
-            yield toxic, len(parts) - len(found), found
+            yield (toxic, len(parts) - len(found), np.array([len(part) for part in found], np.int32).tobytes(),
+                   np.array([k for part in found for k in part], np.int32).tobytes())
 
+    # Packed, so that the driver holds four bytes a feature and no lists.
     rows = map_rows(train.select("text", "toxic"), sentences,
-                    "toxic int, plain int, found array<array<int>>").orderBy("toxic", "plain", "found").collect()
+                    "toxic int, plain int, sizes binary, features binary").orderBy(
+                        "toxic", "plain", "sizes", "features").collect()
     if not rows:
         return {}, -6.0
-    weights, bias = _fit([tuple(row) for row in rows], len(features))
+    sizes = np.frombuffer(b"".join(row.sizes for row in rows), np.int32)
+    weights, bias = _fit(
+        np.array([row.toxic for row in rows], float), np.array([row.plain for row in rows], float),
+        np.repeat(np.arange(len(rows)), [len(row.sizes) // 4 for row in rows]),
+        np.repeat(np.arange(len(sizes)), sizes),
+        np.frombuffer(b"".join(row.features for row in rows), np.int32), len(features))
     return dict(zip(features.tolist(), weights.tolist())), bias
 
 
