@@ -41,7 +41,7 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     top ``k`` of each bucket survive; the final ranking then sees at most
     ``k * buckets`` rows per group.
     """
-    salt = F.abs(F.hash(F.col(tiebreak) if tiebreak else F.struct(*df.columns))) % buckets
+    salt = F.pmod(F.hash(F.col(tiebreak) if tiebreak else F.struct(*df.columns)), F.lit(buckets))
     bucketed = df.withColumn("__bucket", salt)
     local = Window.partitionBy(*group_cols, "__bucket").orderBy(*order)
     survivors = (bucketed.withColumn("__local", F.row_number().over(local))
