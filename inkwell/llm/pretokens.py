@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import Model
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Entries of a worker's caches of pre-tokens and of chunks: some 200 bytes each, held twice at most.
 PIECES = 500_000
@@ -48,29 +50,50 @@ class Recent(dict):
         return made
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level tokenizers write for each byte.
+
+    Bytes that are printable in Latin-1 stand for themselves, the others for the
+    remaining letters of the alphabet, both in ascending order.
+    """
+    alphabet = sorted(ByteLevel.alphabet())
+    others = iter(letter for letter in alphabet if ord(letter) > 255)
+    return {byte: chr(byte) if chr(byte) in alphabet else next(others) for byte in range(256)}
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Pieces(Recent):
-    """Ids of single pre-tokens, as little-endian 32-bit integers."""
+    """Ids of lower-case basic Latin pre-tokens, as little-endian 32-bit integers.
 
-    def __init__(self, tokenizer: Tokenizer):
+    Normalisation leaves these as they are, so the tokenizer's model alone
+    encodes them, in a third of the time.
+    """
+
+    def __init__(self, model: Model):
         super().__init__(PIECES)
-        self.tokenizer = tokenizer
+        self.model, self.letters = model, byte_letters()
 
     def make(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(self.letters)
+        return packed([token.id for token in self.model.tokenize(piece)])
 
 
 class Chunks(Recent):
-    """Ids of white-space separated chunks, put together from their pre-tokens."""
+    """Ids of white-space separated chunks, put together from their pre-tokens where those are Latin."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(CHUNKS)
-        self.pieces = Pieces(tokenizer)
+        self.tokenizer, self.pieces = tokenizer, Pieces(tokenizer.model)
 
     def make(self, chunk: bytes) -> bytes:
         text = chunk.decode()
         if "<|" not in text and LATIN.fullmatch(text):
             return b"".join(map(self.pieces.__getitem__, LATIN_SPLIT.findall(text.lower())))
-        return self.pieces[text]
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 class TextEncoder:
@@ -85,18 +108,19 @@ class TextEncoder:
     def ids(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
         if self.chunks is None:
-            return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
+            return packed(self.tokenizer.encode(text or "", add_special_tokens=False).ids)
         return b"".join(map(self.chunks.__getitem__, (text or "").encode().split()))
 
 
 def splits_at_spaces(definition: str) -> bool:
     """Whether a tokenizer drops white space and encodes the chunks between it independently."""
     parts = json.loads(definition)
-    first = ((parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+    splits = (parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    first, then = splits[0], [(step["type"], step.get("add_prefix_space")) for step in splits[1:]]
     steps = (parts.get("normalizer") or {}).get("normalizers") or []
     return (first.get("type") == "Split" and first.get("invert") is True
             and first.get("behavior") == "Removed" and first["pattern"].get("Regex") == WORD_SPLIT
-            and [step["type"] for step in steps] == ["NFC", "Replace", "Lowercase"]
+            and then == [("ByteLevel", False)] and [step["type"] for step in steps] == ["NFC", "Replace", "Lowercase"]
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"]
                         for token in parts["added_tokens"]))
 
