@@ -3,8 +3,8 @@
 Each view opens the interval [t, t + gap); a session is a maximal run of
 overlapping intervals, so a view ``gap`` or more after the previous one
 starts a new session.  Merging runs in two levels so that no single task
-sees all views of one reader: views are first merged per (reader, day),
-then the much smaller set of per-day islands is merged per reader.  Merging
+sees all views of one reader: views are first merged per (reader, hour),
+then the much smaller set of per-hour islands is merged per reader.  Merging
 is associative, so the result equals merging all views at once.
 """
 
@@ -48,10 +48,10 @@ def view_intervals(views: DataFrame, key: str, ts: str, gap_minutes: int,
 
 
 def merge_intervals(intervals: DataFrame, key: str) -> DataFrame:
-    """Merge session intervals (or islands) per key in two levels: per day, then per key."""
-    by_day = _merge(intervals.withColumn("_day", F.col("session_start").cast("date")),
-                    [key, "_day"], key).drop("_day")
-    return _merge(by_day, [key], key)
+    """Merge session intervals (or islands) per key in two levels: per hour, then per key."""
+    by_hour = _merge(intervals.withColumn("_hour", F.date_trunc("hour", "session_start")),
+                     [key, "_hour"], key).drop("_hour")
+    return _merge(by_hour, [key], key)
 
 
 def finish_sessions(islands: DataFrame, key: str) -> DataFrame:

@@ -106,10 +106,6 @@ class VersionedTable:
                 found[number] = name
         return found
 
-    def _all(self) -> list[int]:
-        return sorted(n for n in (self._number(c) for c in _children(self.spark, self.path))
-                      if n is not None)
-
     def version_path(self, version: int) -> str:
         folders = self._committed_folders()
         if version not in folders:
@@ -129,10 +125,18 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version of {self.path}")
         return self.spark.read.parquet(self.version_path(version))
 
+    def read_since(self, first: int) -> DataFrame:
+        """The rows of all committed versions from number ``first`` on, for tables that only grow."""
+        folders = self._committed_folders()
+        return self.spark.read.parquet(*[os.path.join(self.path, folders[n])
+                                         for n in sorted(folders) if n >= first])
+
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and return its number once committed."""
-        taken = self._all()
-        return self.write_version(df, (taken[-1] + 1) if taken else 1, partition_by)
+        """Write ``df`` as the next version and return its number once committed.
+
+        Interrupted writes don't count, so numbers are those of finished runs.
+        """
+        return self.write_version(df, (self.current_version() or 0) + 1, partition_by)
 
     def write_version(self, df: DataFrame, version: int,
                       partition_by: list[str] | None = None) -> int:

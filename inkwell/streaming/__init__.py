@@ -2,8 +2,8 @@
 
 Each job reads a raw table as a stream, keeps its progress in a checkpoint
 folder (so a restarted run resumes without losing or double counting rows),
-accepts rows up to three days late through an event-time watermark, and
-maintains a versioned result table through ``foreachBatch``.
+accepts rows in any order, however late, and stores one summary per micro-batch
+through ``foreachBatch``.
 """
 
 import os as _os
