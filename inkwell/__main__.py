@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="folder of the raw tables")
     parser.add_argument("output", nargs="?", help="where to write the result as Parquet")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--folder", help="where a streaming job keeps its progress, to go on from it later")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -56,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.root or not args.output:
         parser.error("give a job name from --list, the raw-table folder and an output folder")
     spark = build_session(master=args.master) if args.master else build_session()
-    jobs[args.job](spark, args.root).write.mode("errorifexists").parquet(args.output)
+    options = {"folder": args.folder} if args.folder else {}
+    jobs[args.job](spark, args.root, **options).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -70,15 +70,6 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
-
-    Reliable checkpoints survive the loss of executors, unlike local ones.
-    """
-    workspace(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class VersionedTable:
     """A Parquet table stored as numbered, immutable versions under one folder.
 
