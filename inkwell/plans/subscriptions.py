@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inkwell.functions.money import MONEY
 from inkwell.operators.intervals import date_spine, in_force_balances
 from inkwell.plans.tables import Staged
 from inkwell.sources.store import store_as
@@ -28,9 +29,17 @@ SPINE_END = dt.date(2031, 1, 1)
 
 def report_dates(subscriptions: DataFrame) -> DataFrame:
     """Every distinct non-NULL start or end date, from all rows (inverted ones included)."""
-    starts = subscriptions.select(F.col("started_at").alias("report_date"))
-    ends = subscriptions.select(F.col("ended_at").alias("report_date"))
-    return starts.union(ends).where(F.col("report_date").isNotNull()).distinct()
+    return (subscriptions.select(F.explode(F.array("started_at", "ended_at")).alias("report_date"))
+            .where(F.col("report_date").isNotNull()).distinct())
+
+
+def _event(day: Column, change: int, starts: int = 0, cancellations: int = 0) -> Column:
+    """What a subscription does to its group's balances on ``day``: it adds ``change`` times itself."""
+    price = F.col("monthly_price_gbp")
+    return F.struct(day.alias("report_date"), F.lit(change).alias("in_force"),
+                    (F.coalesce(price, F.lit(0)) * change).cast(MONEY).alias("price"),
+                    (price.isNotNull().cast("int") * change).alias("priced"),
+                    F.lit(starts).alias("starts"), F.lit(cancellations).alias("cancellations"))
 
 
 def subscription_revenue_daily(subscriptions: DataFrame) -> DataFrame:
@@ -43,24 +52,10 @@ def subscription_revenue_daily(subscriptions: DataFrame) -> DataFrame:
     valid = subscriptions.where(
         F.col("started_at").isNotNull()
         & (F.col("ended_at").isNull() | (F.col("ended_at") >= F.col("started_at"))))
-    price = F.col("monthly_price_gbp")
-    priced = F.when(price.isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    zero_price = F.lit(0).cast("decimal(18,2)")
-    opens = valid.select(*GROUP_KEYS, F.col("started_at").alias("report_date"),
-                         F.lit(1).alias("in_force"), F.coalesce(price, zero_price).alias("price"),
-                         priced.alias("priced"), F.lit(1).alias("starts"),
-                         F.lit(0).alias("cancellations"))
-    ended = valid.where(F.col("ended_at").isNotNull())
-    last_days = ended.select(*GROUP_KEYS, F.col("ended_at").alias("report_date"),
-                             F.lit(0).alias("in_force"), zero_price.alias("price"),
-                             F.lit(0).alias("priced"), F.lit(0).alias("starts"),
-                             F.lit(1).alias("cancellations"))
-    closes = ended.select(*GROUP_KEYS, F.date_add("ended_at", 1).alias("report_date"),
-                          F.lit(-1).alias("in_force"),
-                          (-F.coalesce(price, zero_price)).alias("price"),
-                          (-priced).alias("priced"), F.lit(0).alias("starts"),
-                          F.lit(0).alias("cancellations"))
-    events = opens.unionByName(last_days).unionByName(closes)
+    started, ended = F.col("started_at"), F.col("ended_at")
+    changes = F.array(_event(started, 1, starts=1), _event(ended, 0, cancellations=1),
+                      _event(F.date_add(ended, 1), -1))
+    events = valid.select(*GROUP_KEYS, F.inline(changes)).where(F.col("report_date").isNotNull())
     balances = in_force_balances(events, GROUP_KEYS, "report_date",
                                  ["in_force", "price", "priced"], report_dates(subscriptions),
                                  "in_force", point_cols=["starts", "cancellations"])
