@@ -1,5 +1,7 @@
 """Seed-style CSV files: header, fixed column order, LF endings, empty field for NULL.
 
+Timestamps have six digits after the second only where these aren't zero.
+
 Writing keeps text byte for byte: leading and trailing spaces are kept,
 fields with a delimiter, quote or line break are quoted and embedded quotes
 are doubled.  Loading applies a declared schema (never inferred), reads
@@ -11,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 DATE_FORMAT = "yyyy-MM-dd"
 
 _COMMON = {
@@ -31,12 +34,20 @@ _COMMON = {
 }
 
 
+def csv_text(value: Column, kind: DataType) -> Column:
+    """``value`` as a seed file spells it."""
+    text = value.cast("string")
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
+    return text
+
+
 def write_seed_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
     """Write ``df`` (in ``columns`` order) as a headed CSV dataset at ``path``.
 
     An empty string is written as an empty field, so it loads back as NULL.
     """
-    selected = df.select(*(columns or df.columns))
+    selected = df.select(*[csv_text(F.col(c), df.schema[c].dataType).alias(c) for c in columns or df.columns])
     (selected.write.mode("errorifexists")
      .options(**_COMMON)
      .option("emptyValue", "")
