@@ -15,13 +15,14 @@ import argparse
 import inspect
 import sys
 
-from inkwell.plans import (audience, build, campaigns, checks, content, dashboards, engagement,
-                           ingest, propensity, readers, reports, staging, subscriptions)
+from inkwell.plans import (attribution, audience, build, campaigns, checks, content, dashboards,
+                           engagement, ingest, propensity, readers, reports, retention, seeds, staging,
+                           subscriptions)
 from inkwell.session import build_session
 from inkwell.streaming import jobs as streaming_jobs
 
 MODULES = [staging, engagement, readers, content, campaigns, subscriptions, reports, dashboards,
-           checks, build, ingest, audience, propensity, streaming_jobs]
+           checks, build, ingest, seeds, audience, attribution, retention, propensity, streaming_jobs]
 
 
 def available_jobs() -> dict:
