@@ -17,7 +17,7 @@ ISLAND_COLUMNS = ["session_start", "session_end", "pageviews", "engaged_seconds"
                   "seconds_counted"]
 
 
-def _merge(intervals: DataFrame, partition: list[str], key: str) -> DataFrame:
+def _merge(intervals: DataFrame, *partition: str) -> DataFrame:
     """Merge overlapping [session_start, session_end) intervals within ``partition``."""
     order = Window.partitionBy(*partition).orderBy("session_start", "session_end")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -47,22 +47,15 @@ def view_intervals(views: DataFrame, key: str, ts: str, gap_minutes: int,
                     .alias("seconds_counted")))
 
 
-def merge_intervals(intervals: DataFrame, key: str) -> DataFrame:
-    """Merge session intervals (or islands) per key in two levels: per hour, then per key."""
-    by_hour = _merge(intervals.withColumn("_hour", F.date_trunc("hour", "session_start")),
-                     [key, "_hour"], key).drop("_hour")
-    return _merge(by_hour, [key], key)
+def merge_intervals(intervals: DataFrame, *keys: str) -> DataFrame:
+    """Merge session intervals (or islands) per ``keys`` in two levels: per hour, then over all hours."""
+    by_hour = _merge(intervals.withColumn("_hour", F.date_trunc("hour", "session_start")), *keys, "_hour")
+    return _merge(by_hour.drop("_hour"), *keys)
 
 
-def finish_sessions(islands: DataFrame, key: str) -> DataFrame:
+def finish_sessions(islands: DataFrame, *keys: str) -> DataFrame:
     """Session rows: engaged seconds NULL when no view of the session had seconds."""
     return islands.select(
-        key, "session_start", "session_end", F.col("pageviews").cast("bigint"),
+        *keys, "session_start", "session_end", F.col("pageviews").cast("bigint"),
         F.when(F.col("seconds_counted") > 0, F.col("engaged_seconds")).cast("bigint")
         .alias("engaged_seconds"))
-
-
-def sessionize(views: DataFrame, key: str = "reader_id", ts: str = "viewed_at",
-               gap_minutes: int = 30) -> DataFrame:
-    """Sessions of ``key``: start, end (last view + gap), views and summed engaged seconds."""
-    return finish_sessions(merge_intervals(view_intervals(views, key, ts, gap_minutes), key), key)
