@@ -7,6 +7,9 @@ tests.  Staging models stay views; intermediates, marts and the spine are
 written as versioned Parquet tables in the shared workspace and read back,
 so dependants and tests read stored, column-prunable results instead of
 recomputing them.  A failing test never aborts the run.
+
+A failed test is an error, or a warning where the caller declares it so.
+Warnings are reported but keep no model from being built.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from inkwell.plans import staging
@@ -94,31 +97,44 @@ def keep(node: Node, df: DataFrame, folder: str) -> DataFrame:
 
 BUILD_SCHEMA = StructType([
     StructField("model", StringType(), False), StructField("status", StringType(), False),
-    StructField("row_count", LongType(), True), StructField("failed_tests", LongType(), True)])
+    StructField("row_count", LongType(), True), StructField("failed_tests", LongType(), True),
+    StructField("warned_tests", LongType(), True)])
+FAILURE_SCHEMA = "model string, column_name string, test string, failures bigint, severity string"
+
+# Models whose rows are known to be dirty: their failed tests are reported as warnings.
+KNOWN_DIRTY = frozenset([
+    "stg_articles", "stg_readers", "stg_pageviews", "stg_subscriptions", "stg_ad_campaigns",
+    "stg_newsletter_sends", "stg_paywall_events", "int_article_engagement", "int_reader_revenue"])
 
 
 def run_build(spark: SparkSession, raw: RawTables, folder: str, as_of: dt.date = REPORT_DAY,
-              clock: dt.datetime = REPORT_CLOCK, skip_failed: bool = True
+              clock: dt.datetime = REPORT_CLOCK, skip_failed: bool = True,
+              warn_only: Callable[[Row], bool] = lambda failure: False
               ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Build and test every model; return the per-model outcome and the built models."""
+    """Build and test every model; return the per-model outcome and the built models.
+
+    ``warn_only`` says of a failed test (``model``, ``column_name``, ``test``,
+    ``failures``) whether it is a mere warning.  All failed tests are stored as
+    the table ``failed_tests`` in ``folder``.
+    """
     built: dict[str, DataFrame] = {}
     passed: set[str] = set()
-    outcome = []
+    outcome, failures = [], []
     for node in model_graph(spark, raw, as_of, clock):
         if skip_failed and not all(i in passed for i in node.inputs):
-            outcome.append((node.name, "skipped", None, None))
+            outcome.append((node.name, "skipped", None, None, None))
             continue
         result = keep(node, node.build(built), folder)
         built[node.name] = result
         row_count = result.count()
         tests = tests_of(node.name)
-        failed = 0
-        if tests:
-            report = quality_report_of(built, tests).where("status = 'fail'")
-            failed = report.count()
-        if failed == 0:
+        found = quality_report_of(built, tests).where("status = 'fail'").drop("status").collect() if tests else []
+        warned = sum(map(warn_only, found))
+        failures += [(*failure, "warn" if warn_only(failure) else "error") for failure in found]
+        if warned == len(found):
             passed.add(node.name)
-        outcome.append((node.name, "built", row_count, failed))
+        outcome.append((node.name, "built", row_count, len(found) - warned, warned))
+    VersionedTable(spark, os.path.join(folder, "failed_tests")).write(spark.createDataFrame(failures, FAILURE_SCHEMA))
     return spark.createDataFrame(outcome, BUILD_SCHEMA), built
 
 
@@ -126,6 +142,13 @@ def full_build(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled daily build at clock 2025-06-01 00:00: one row per model with its outcome."""
     raw = RawTables.load(spark, root)
     outcome, _ = run_build(spark, raw, job_folder(spark, "full_build"))
+    return outcome.drop("warned_tests")
+
+
+def full_build_with_severity(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled build, in which failed tests of staging and intermediate models are only warnings."""
+    outcome, _ = run_build(spark, RawTables.load(spark, root), job_folder(spark, "full_build_with_severity"),
+                           warn_only=lambda failure: failure.model in KNOWN_DIRTY)
     return outcome
 
 

@@ -97,3 +97,15 @@ def test_full_build_matches_sql(spark, sf01, odd):
     from tests.oracle import assert_same
     for root in (sf01, odd):
         assert_same(build.full_build(spark, root), root, sql_text("full_build"))
+
+
+def test_warnings_block_no_model(spark, sf001):
+    outcome = {r.model: r for r in build.full_build_with_severity(spark, sf001).collect()}
+    errors = {r.model: r for r in build.full_build(spark, sf001).collect()}
+    assert outcome["stg_pageviews"].failed_tests == 0
+    assert outcome["stg_pageviews"].warned_tests == errors["stg_pageviews"].failed_tests > 0
+    assert {name for name, r in errors.items() if r.status == "skipped"}
+    assert outcome["fct_article_performance"].status == outcome["dim_readers"].status == "built"
+    for name, r in errors.items():
+        if r.status == "built":
+            assert outcome[name].row_count == r.row_count
