@@ -28,11 +28,3 @@ def week_start(d: Column | str) -> Column:
 def hour_start(ts: Column | str) -> Column:
     """Timestamp truncated to the hour, kept time-zone free."""
     return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
-
-
-def shift(ts: Column | str, amount: int, unit: str) -> Column:
-    """Shift a timestamp by a whole number of days, hours or minutes, keeping the time."""
-    unit = unit.upper().rstrip("S")
-    if unit not in ("DAY", "HOUR", "MINUTE", "SECOND"):
-        raise ValueError(f"unsupported unit {unit}")
-    return _col(ts) + F.expr(f"INTERVAL {int(amount)} {unit}S")

@@ -236,8 +236,3 @@ def metrics_via_entity(fact: DataFrame, dimension: DataFrame, entity_key: str,
 def combine_metrics(results: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Set metric results of several marts side by side on shared keys (NULL matches NULL)."""
     return align_null_safe(list(results), list(keys))
-
-
-def on_spine(result: DataFrame, spine: DataFrame, day: str = "date_day") -> DataFrame:
-    """Place a daily result on a calendar spine; days without a row get NULL metrics."""
-    return spine.join(result, day, "left")
