@@ -4,7 +4,8 @@ Texts become templates: a number, a name or a unit is a typed placeholder, and
 every other word stands for itself.  Windows of template words meet those of
 the benchmark in a hash join.  What stood in the placeholders must then fit:
 along a match, equal values on one side face equal values on the other, as when
-a question was given new parameters throughout.
+a question was given new parameters throughout.  A value that doesn't fit ends
+a match, and another may begin behind it.
 """
 
 from __future__ import annotations
@@ -94,12 +95,29 @@ def template_windows(texts: DataFrame, bitmap: dict[int, bytes] | None = None) -
     return map_rows(texts, windows, "id bigint, window bigint, at int, slots array<string>, last int")
 
 
+def longest_fit(windows: list[tuple]) -> int:
+    """How many consecutive ones of an alignment's windows have values that fit, at most.
+
+    Each window is its place and the pairs of values that face each other.
+    """
+    seen, start, best = {}, 0, 0
+    for n, (_, pairs) in enumerate(sorted(windows)):
+        for pair in pairs:
+            for side in (0, 1):
+                faced = seen.setdefault((side, pair[side]), {})
+                # A run begins after the last window where the value faced another one.
+                start = max([start, *(last + 1 for value, last in faced.items() if value != pair[1 - side])])
+                faced[pair[1 - side]] = n
+        best = max(best, n + 1 - start)
+    return best
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Matches of benchmark items in documents: ``doc_id, item_id, words`` (the longest match's span).
 
-    An item matches where windows of one alignment span ``MATCH_WORDS`` words,
-    or a whole shorter item but its first word, with values that fit.  Null and short texts (under
-    ``WINDOW`` words) match nothing, nor do rows without an id.
+    An item matches where consecutive windows of one alignment span ``MATCH_WORDS`` words,
+    or a whole shorter item but its first word, with values that fit among them.  Null and
+    short texts (under ``WINDOW`` words) match nothing, nor do rows without an id.
     """
     items = template_windows(benchmark.where("item_id is not null").select(F.col("item_id").cast("bigint"), "text"))
     # The low bits of a window's hash are its place in the filter.
@@ -111,15 +129,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = (seen.alias("d").join(items.alias("b"), "window")
              .groupBy(F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"),
                       (F.col("d.at") - F.col("b.at")).alias("shift"))
-             .agg(F.count_distinct("b.at").alias("windows"), F.max("b.last").alias("last"),
-                  F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(
-                      F.col("b.slots").alias("b"), F.col("d.slots").alias("d"))))).alias("slots")))
-    distinct = lambda side: F.size(F.array_distinct(F.transform("slots", lambda pair: pair[side])))
-    fits = (distinct("b") == F.size("slots")) & (distinct("d") == F.size("slots"))
-    # The item's first word may pass for a name where no sentence begins, so one window may differ.
-    enough = F.col("windows") >= F.least(F.lit(MATCH_WORDS - WINDOW + 1), F.greatest("last", F.lit(1)))
-    return (pairs.where(fits & enough).groupBy("doc_id", "item_id")
-            .agg((F.max("windows") + WINDOW - 1).cast("int").alias("words")))
+             .agg(F.max("b.last").alias("last"), F.collect_set(F.struct(
+                 F.col("b.at").alias("at"), F.arrays_zip(F.col("b.slots").alias("b"), F.col("d.slots").alias("d"))
+                 .alias("pairs"))).alias("windows")))
+
+    def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc, item, last, windows in rows:
+            fit = longest_fit([(w["at"], [(pair["b"], pair["d"]) for pair in w["pairs"]]) for w in windows])
+            # The item's first word may pass for a name where no sentence begins, so one window may differ.
+            if fit >= min(MATCH_WORDS - WINDOW + 1, max(last, 1)):
+                yield doc, item, fit + WINDOW - 1
+
+    return (map_rows(pairs.select("doc_id", "item_id", "last", "windows"), judge,
+                     "doc_id bigint, item_id bigint, words int")
+            .groupBy("doc_id", "item_id").agg(F.max("words").alias("words")))
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

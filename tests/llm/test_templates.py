@@ -10,6 +10,7 @@ FILL = "the quiet harbour was full of small wooden boats waiting for the morning
 
 def test_leaks(spark):
     swapped = ITEM.replace("Anna", "Zoe").replace("12", "40").replace("Boris", "Liam").replace("3 ", "7 ")
+    # Two values don't fit, but 14 words between them are verbatim.
     broken = ITEM.replace("12 pears", "15 pears").replace("after paying Boris", "after paying Carla")
     texts = [FILL + ITEM + ". " + FILL, FILL + "Today: " + swapped, broken, FILL * 3_000, None, "",
              FILL + OTHER + " " + ITEM, " ".join(ITEM.split()[:9]) + " " + FILL]
@@ -20,7 +21,23 @@ def test_leaks(spark):
     found = mark_leaks(docs, items).collect()
     assert len(found) == len(rows)
     got = {row.doc_id: row["items"] for row in found}
-    assert got == {0: [7], 1: [7], 2: [], 3: [], 4: [], 5: [], 6: [7, 8], 7: [], None: []}
+    assert got == {0: [7], 1: [7], 2: [7], 3: [], 4: [], 5: [], 6: [7, 8], 7: [], None: []}
     assert all(row.leaked == bool(row["items"]) for row in found)
     assert mark_leaks(docs.limit(0), items).count() == 0
     assert not any(row.leaked for row in mark_leaks(docs, items.limit(0)).collect())
+
+
+def leaks_of(spark, item, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = mark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    return [row.leaked for row in sorted(found)]
+
+
+def test_values_fit_along_a_match(spark):
+    item = ("so Anna hides 12 coins while Anna counts 12 more and Anna finds 12 buttons "
+            "then Anna sells 12 shells before Anna drops 12 stones")
+    names = iter(["Zoe", "Liam", "Carla", "Max", "Ida"])
+    mixed = " ".join(next(names) if word == "Anna" else word for word in item.split())
+    edited = ITEM.replace("buys 12", "buys 15")
+    assert leaks_of(spark, item, [item.replace("Anna", "Zoe"), mixed]) == [True, False]
+    assert leaks_of(spark, ITEM, [edited]) == [True]
