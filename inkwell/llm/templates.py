@@ -1,7 +1,7 @@
 """Benchmark items leaked into documents, also with other numbers, names or units.
 
-Texts become templates: a number, a name or a unit is a typed placeholder, and
-every other word stands for itself.  Windows of template words meet those of
+Texts become templates: a number, a unit or a name of any length is a typed
+placeholder, and every other word stands for itself.  Windows of template words meet those of
 the benchmark in a hash join.  What stood in the placeholders must then fit:
 along a match, equal values on one side face equal values on the other, as when
 a question was given new parameters throughout.  A value that doesn't fit ends
@@ -29,6 +29,7 @@ WINDOW = 8
 PLAIN_WORDS = 4
 # Words that a match spans at least; shorter items must match as a whole.
 MATCH_WORDS = 13
+PUNCTUATION = "\"'“”‘’()[]{}<>.,;:!?*_-—|"
 # Bits of the filter that spares most windows the join: 512 KB, whatever the benchmark's size.
 FILTER_BITS = 1 << 22
 
@@ -41,34 +42,41 @@ class Words(Recent):
 
     def make(self, raw: bytes) -> int:
         word = raw.decode()
-        core = word.strip("\"'“”‘’()[]{}<>.,;:!?*_-—|")
+        core = word.strip(PUNCTUATION)
         found = xxhash.xxh3_64_intdigest(core.lower()) & ~15
         return (found | int(CAPITAL) * core[:1].isupper() | int(ENDS) * word.rstrip("\"'”’)").endswith((".", "!", "?", ":"))
                 | int(UNIT) * (core.lower() in UNITS) | int(NUMBER) * bool(re.fullmatch(r"[$€£]?\d[\d.,:/]*[%a-z]{0,3}", core)))
 
 
-def template(words: list[bytes], cache: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the template's words, and which are placeholders.
+def template(words: list[bytes], cache: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the template's words, which are placeholders, and where each begins in the text, with its end.
 
-    A capital makes a name except where a sentence begins; a unit needs a
-    number before it.
+    A capital makes a name except where a sentence begins, unless a name goes on
+    there; a unit needs a number before it.  A name's words are one placeholder.
     """
     found = np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
     has = lambda flag: found & flag != 0
     before = lambda marks, first: np.concatenate([[first], marks[:-1]]).astype(bool)[:len(words)]
     number = has(NUMBER)
     unit = has(UNIT) & before(number, False) & ~number
-    name = has(CAPITAL) & ~before(has(ENDS), True) & ~number & ~unit
+    opens = before(has(ENDS), True)
+    capital = has(CAPITAL) & ~number & ~unit
+    name = capital & ~opens
+    name[:-1] |= capital[:-1] & name[1:]
+    starts = np.flatnonzero(~(name & before(name, False)) | opens)
     plain = found & ~np.uint64(15)
-    return (np.select([number, unit, name], [PLACEHOLDERS["number"], PLACEHOLDERS["unit"], PLACEHOLDERS["name"]], plain),
-            number | unit | name)
+    hashes = np.select([number, unit, name], [PLACEHOLDERS["number"], PLACEHOLDERS["unit"], PLACEHOLDERS["name"]], plain)
+    return hashes[starts], (number | unit | name)[starts], np.append(starts, len(words))
 
 
-def template_windows(texts: DataFrame, bitmap: dict[int, bytes] | None = None) -> DataFrame:
-    """``id, window, at, slots, last`` for the windows of a table of ``id, text``.
+def template_windows(texts: DataFrame, bitmap: dict[int, bytes] | None = None,
+                     sizes: set[int] | None = None) -> DataFrame:
+    """``id, window, size, at, slots, step, span, least`` for the windows of a table of ``id, text``.
 
-    ``slots`` are the values behind a window's placeholders and ``last`` is the
-    text's last window.  Given a ``bitmap``, only windows found in it come.
+    A window has ``size`` template words: ``WINDOW``, or all of a shorter template.
+    ``slots`` are the values behind its placeholders.  In words of the text, it
+    spans ``span``, the next one begins after ``step``, and ``least`` make a match.
+    Given a ``bitmap``, only windows of ``sizes`` found in it come.
     """
     bits = None if bitmap is None else np.zeros(FILTER_BITS // 8, np.uint8)
     for part, data in (bitmap or {}).items():
@@ -80,40 +88,48 @@ def template_windows(texts: DataFrame, bitmap: dict[int, bytes] | None = None) -
             words = (text or "").encode().split()
             if len(words) < WINDOW:
                 continue
-            hashes, slots = template(words, cache)
-            found = window_hashes(hashes, WINDOW)
+            hashes, slots, edges = template(words, cache)
+            # The first word may pass for a name where no sentence begins, so a match can do without it.
+            least = min(MATCH_WORDS, max(len(words) - int(edges[1]), WINDOW))
             sums = np.concatenate([[0], np.cumsum(slots)])
-            fits = sums[WINDOW:] - sums[:-WINDOW] <= WINDOW - PLAIN_WORDS
-            if bits is not None:
-                place = (found % np.uint64(FILTER_BITS)).astype(np.int64)
-                fits &= (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-            for at in np.flatnonzero(fits).tolist():
-                values = [words[at + k].decode().lower().strip("\"'“”‘’()[]{}<>.,;:!?*_-—|")
-                          for k in np.flatnonzero(slots[at:at + WINDOW])]
-                yield key, int(found[at].view(np.int64)), at, values, len(found) - 1
-
-    return map_rows(texts, windows, "id bigint, window bigint, at int, slots array<string>, last int")
+            for size in {min(len(hashes), WINDOW)} if sizes is None else sizes:
+                found = window_hashes(hashes, size)
+                fits = sums[size:] - sums[:-size] <= size - PLAIN_WORDS if len(found) else np.zeros(0, bool)
+                if bits is not None:
+                    place = (found % np.uint64(FILTER_BITS)).astype(np.int64)
+                    fits &= (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+                for at in np.flatnonzero(fits).tolist():
+                    values = [" ".join(word.decode().lower().strip(PUNCTUATION) for word in words[edges[k]:edges[k + 1]])
+                              for k in range(at, at + size) if slots[k]]
+                    yield (key, int(found[at].view(np.int64)), size, at, values,
+                           int(edges[at + 1] - edges[at]), int(edges[at + size] - edges[at]), least)
+
+    return map_rows(texts, windows, "id bigint, window bigint, size int, at int, slots array<string>, "
+                                    "step int, span int, least int")
 
 
 def longest_fit(windows: list[tuple]) -> int:
-    """How many consecutive ones of an alignment's windows have values that fit, at most.
+    """The most words in consecutive ones of an alignment's windows whose values fit.
 
-    Each window is its place and the pairs of values that face each other.
+    Each window is ``at, step, span`` and the pairs of values that face each other.
     """
-    seen, start, best = {}, 0, 0
-    for n, (_, pairs) in enumerate(sorted(windows)):
+    seen, start, best, place, places, last = {}, 0, 0, 0, [], None
+    for n, (at, step, span, pairs) in enumerate(sorted(windows)):
+        places.append(place if at != last else places[-1])
+        place, last = places[-1] + step, at
         for pair in pairs:
             for side in (0, 1):
                 faced = seen.setdefault((side, pair[side]), {})
                 # A run begins after the last window where the value faced another one.
-                start = max([start, *(last + 1 for value, last in faced.items() if value != pair[1 - side])])
+                start = max([start, *(seen_at + 1 for value, seen_at in faced.items() if value != pair[1 - side])])
                 faced[pair[1 - side]] = n
-        best = max(best, n + 1 - start)
+        if start <= n:
+            best = max(best, places[n] - places[start] + span)
     return best
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Matches of benchmark items in documents: ``doc_id, item_id, words`` (the longest match's span).
+    """Matches of benchmark items in documents: ``doc_id, item_id, words`` (how many of the item's words match).
 
     An item matches where consecutive windows of one alignment span ``MATCH_WORDS`` words,
     or a whole shorter item but its first word, with values that fit among them.  Null and
@@ -122,25 +138,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = template_windows(benchmark.where("item_id is not null").select(F.col("item_id").cast("bigint"), "text"))
     # The low bits of a window's hash are its place in the filter.
     place = F.col("window").bitwiseAND(FILTER_BITS - 1)
-    bitmap = {row.part: bytes(row.bits) for row in items.select(place.alias("bit")).groupBy(
-        F.shiftright("bit", 15).alias("part")).agg(
-            F.bitmap_construct_agg(F.col("bit").bitwiseAND(32767)).alias("bits")).collect()}
-    seen = template_windows(docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text"), bitmap)
-    pairs = (seen.alias("d").join(items.alias("b"), "window")
+    parts = items.select("size", place.alias("bit")).groupBy(F.shiftright("bit", 15).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("bit").bitwiseAND(32767)).alias("bits"),
+        F.collect_set("size").alias("sizes")).collect()
+    seen = template_windows(docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text"),
+                            {row.part: bytes(row.bits) for row in parts}, {size for row in parts for size in row.sizes})
+    pairs = (seen.alias("d").join(items.alias("b"), ["window", "size"])
              .groupBy(F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"),
                       (F.col("d.at") - F.col("b.at")).alias("shift"))
-             .agg(F.max("b.last").alias("last"), F.collect_set(F.struct(
-                 F.col("b.at").alias("at"), F.arrays_zip(F.col("b.slots").alias("b"), F.col("d.slots").alias("d"))
+             .agg(F.max("b.least").alias("least"), F.collect_set(F.struct(
+                 "b.at", "b.step", "b.span", F.arrays_zip(F.col("b.slots").alias("b"), F.col("d.slots").alias("d"))
                  .alias("pairs"))).alias("windows")))
 
     def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, item, last, windows in rows:
-            fit = longest_fit([(w["at"], [(pair["b"], pair["d"]) for pair in w["pairs"]]) for w in windows])
-            # The item's first word may pass for a name where no sentence begins, so one window may differ.
-            if fit >= min(MATCH_WORDS - WINDOW + 1, max(last, 1)):
-                yield doc, item, fit + WINDOW - 1
+        for doc, item, least, windows in rows:
+            fit = longest_fit([(w["at"], w["step"], w["span"], [(pair["b"], pair["d"]) for pair in w["pairs"]])
+                               for w in windows])
+            if fit >= least:
+                yield doc, item, fit
 
-    return (map_rows(pairs.select("doc_id", "item_id", "last", "windows"), judge,
+    return (map_rows(pairs.select("doc_id", "item_id", "least", "windows"), judge,
                      "doc_id bigint, item_id bigint, words int")
             .groupBy("doc_id", "item_id").agg(F.max("words").alias("words")))
 

@@ -41,3 +41,11 @@ def test_values_fit_along_a_match(spark):
     edited = ITEM.replace("buys 12", "buys 15")
     assert leaks_of(spark, item, [item.replace("Anna", "Zoe"), mixed]) == [True, False]
     assert leaks_of(spark, ITEM, [edited]) == [True]
+
+
+def test_names_of_other_lengths(spark):
+    item = ("when the train to Paris leaves the station at noon a friend of Anna walks slowly "
+            "along the river with Boris until the evening bell")
+    longer = item.replace("Paris", "New York").replace("Anna", "Mary Ann Lee").replace("Boris", "Jo Max")
+    assert leaks_of(spark, item, [longer]) == leaks_of(spark, longer, [item]) == [True]
+    assert leaks_of(spark, "who was it that Anna Maria met in New York", ["who was it that Jo met in Rome today"]) == [True]
