@@ -6,6 +6,10 @@ the benchmark in a hash join.  What stood in the placeholders must then fit:
 along a match, equal values on one side face equal values on the other, as when
 a question was given new parameters throughout.  A value that doesn't fit ends
 a match, and another may begin behind it.
+
+Where placeholders leave too little of a template, its windows hold the values
+themselves.  Windows of the text's own words, in any case, find copies that
+have no template to speak of: titles, capitals, lists and short questions.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ UNITS = frozenset("""% percent kg g mg lb lbs oz km m cm mm mi miles mile feet f
     hours hour minutes minute seconds second days day weeks week months month years year
     dollars dollar euros euro pounds pound cents cent degrees metres meters grams""".split())
 WINDOW = 8
-# Words of a window that must stand for themselves.
+# Words of a window that must stand for themselves; with fewer, its values must be the same.
 PLAIN_WORDS = 4
 # Words that a match spans at least; shorter items must match as a whole.
 MATCH_WORDS = 13
@@ -33,23 +37,28 @@ PUNCTUATION = "\"'“”‘’()[]{}<>.,;:!?*_-—|"
 # Bits of the filter that spares most windows the join: 512 KB, whatever the benchmark's size.
 FILTER_BITS = 1 << 22
 
-CAPITAL, ENDS, UNIT, NUMBER = (np.uint64(1 << bit) for bit in range(4))
-PLACEHOLDERS = {kind: np.uint64(xxhash.xxh3_64_intdigest(kind) & ~15) for kind in ("name", "number", "unit")}
+CAPITAL, ENDS, UNIT, NUMBER, SIGN = (np.uint64(1 << bit) for bit in range(5))
+PLACEHOLDERS = {kind: np.uint64(xxhash.xxh3_64_intdigest(kind) & ~31) for kind in ("name", "number", "unit", "sign")}
 
 
 class Words(Recent):
-    """A word's hash without its punctuation; the low 4 bits tell what it may be."""
+    """A word's hash without its punctuation; the low 5 bits tell what it may be.
+
+    A word that is all punctuation, such as a minus, keeps it.
+    """
 
     def make(self, raw: bytes) -> int:
         word = raw.decode()
         core = word.strip(PUNCTUATION)
-        found = xxhash.xxh3_64_intdigest(core.lower()) & ~15
+        found = xxhash.xxh3_64_intdigest((core or word).lower()) & ~31 | int(SIGN) * (not core)
         return (found | int(CAPITAL) * core[:1].isupper() | int(ENDS) * word.rstrip("\"'”’)").endswith((".", "!", "?", ":"))
                 | int(UNIT) * (core.lower() in UNITS) | int(NUMBER) * bool(re.fullmatch(r"[$€£]?\d[\d.,:/]*[%a-z]{0,3}", core)))
 
 
-def template(words: list[bytes], cache: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the template's words, which are placeholders, and where each begins in the text, with its end.
+def template(words: list[bytes], cache: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the text's words and of the template's, which of these are placeholders, and where each begins.
+
+    The text's end comes last among the beginnings.
 
     A capital makes a name except where a sentence begins, unless a name goes on
     there; a unit needs a number before it.  A name's words are one placeholder.
@@ -64,19 +73,28 @@ def template(words: list[bytes], cache: Words) -> tuple[np.ndarray, np.ndarray,
     name = capital & ~opens
     name[:-1] |= capital[:-1] & name[1:]
     starts = np.flatnonzero(~(name & before(name, False)) | opens)
-    plain = found & ~np.uint64(15)
-    hashes = np.select([number, unit, name], [PLACEHOLDERS["number"], PLACEHOLDERS["unit"], PLACEHOLDERS["name"]], plain)
-    return hashes[starts], (number | unit | name)[starts], np.append(starts, len(words))
+    plain = found & ~np.uint64(31)
+    hashes = np.select([number, unit, name, has(SIGN)], [PLACEHOLDERS[kind] for kind in ("number", "unit", "name", "sign")],
+                       plain)
+    return plain, hashes[starts], (number | unit | name)[starts], np.append(starts, len(words))
 
 
-def template_windows(texts: DataFrame, bitmap: dict[int, bytes] | None = None,
-                     sizes: set[int] | None = None) -> DataFrame:
-    """``id, window, size, at, slots, step, span, least`` for the windows of a table of ``id, text``.
+def literal_windows(plain: np.ndarray, edges: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the text's own words behind ``size`` template words, for each window in ``at``."""
+    order = np.arange(len(plain)) - np.repeat(edges[:-1], np.diff(edges))
+    values = np.add.reduceat(plain * (2 * order + 1).astype(np.uint64), edges[:-1])
+    return window_hashes(values[at + np.arange(size)[:, None]], size)[0]
+
 
-    A window has ``size`` template words: ``WINDOW``, or all of a shorter template.
-    ``slots`` are the values behind its placeholders.  In words of the text, it
-    spans ``span``, the next one begins after ``step``, and ``least`` make a match.
-    Given a ``bitmap``, only windows of ``sizes`` found in it come.
+def template_windows(texts: DataFrame, bitmap: dict[int, bytes] | None = None,
+                     sizes: set[tuple[bool, int]] | None = None) -> DataFrame:
+    """``id, window, literal, size, at, slots, step, span, least`` for the windows of a table of ``id, text``.
+
+    A window has ``size`` words, ``WINDOW`` or all there are: of the text itself if
+    ``literal``, else of its template, with ``slots`` as the values behind placeholders.
+    In words of the text, it spans ``span``, the next one begins after ``step``, and
+    ``least`` make a match.  Texts under ``WINDOW`` words only have a literal window.
+    Given a ``bitmap``, only windows found in it come, of the kinds and ``sizes`` given.
     """
     bits = None if bitmap is None else np.zeros(FILTER_BITS // 8, np.uint8)
     for part, data in (bitmap or {}).items():
@@ -86,26 +104,38 @@ def template_windows(texts: DataFrame, bitmap: dict[int, bytes] | None = None,
         cache = Words(300_000)
         for key, text in rows:
             words = (text or "").encode().split()
-            if len(words) < WINDOW:
+            if not words:
                 continue
-            hashes, slots, edges = template(words, cache)
-            # The first word may pass for a name where no sentence begins, so a match can do without it.
-            least = min(MATCH_WORDS, max(len(words) - int(edges[1]), WINDOW))
+            plain, hashes, slots, edges = template(words, cache)
+            own = {(True, min(len(words), WINDOW))}
+            if len(words) >= WINDOW and len(hashes) >= PLAIN_WORDS:
+                own.add((False, min(len(hashes), WINDOW)))
             sums = np.concatenate([[0], np.cumsum(slots)])
-            for size in {min(len(hashes), WINDOW)} if sizes is None else sizes:
-                found = window_hashes(hashes, size)
-                fits = sums[size:] - sums[:-size] <= size - PLAIN_WORDS if len(found) else np.zeros(0, bool)
+            for literal, size in own if sizes is None else sizes:
+                if len(plain if literal else hashes) < size:
+                    continue
+                found = window_hashes(plain if literal else hashes, size)
+                if not literal:
+                    full = np.flatnonzero(sums[size:] - sums[:-size] > size - PLAIN_WORDS)
+                    if len(full):
+                        found[full] = literal_windows(plain, edges, full, size)
+                places = np.arange(len(found))
                 if bits is not None:
                     place = (found % np.uint64(FILTER_BITS)).astype(np.int64)
-                    fits &= (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-                for at in np.flatnonzero(fits).tolist():
-                    values = [" ".join(word.decode().lower().strip(PUNCTUATION) for word in words[edges[k]:edges[k + 1]])
-                              for k in range(at, at + size) if slots[k]]
-                    yield (key, int(found[at].view(np.int64)), size, at, values,
-                           int(edges[at + 1] - edges[at]), int(edges[at + size] - edges[at]), least)
-
-    return map_rows(texts, windows, "id bigint, window bigint, size int, at int, slots array<string>, "
-                                    "step int, span int, least int")
+                    places = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                    if literal and size < WINDOW:  # a whole item, which one place is enough for
+                        places = places[np.unique(found[places], return_index=True)[1]]
+                # The first word may pass for a name where no sentence begins, so a template can do without it.
+                least = min(MATCH_WORDS, len(words) if literal else max(len(words) - int(edges[1]), WINDOW))
+                for at in places.tolist():
+                    values = [] if literal else [
+                        " ".join(word.decode().lower().strip(PUNCTUATION) for word in words[edges[k]:edges[k + 1]])
+                        for k in range(at, at + size) if slots[k]]
+                    step, span = (1, size) if literal else (edges[at + 1] - edges[at], edges[at + size] - edges[at])
+                    yield key, int(found[at].view(np.int64)), literal, size, at, values, int(step), int(span), least
+
+    return map_rows(texts, windows, "id bigint, window bigint, literal boolean, size int, at int, "
+                                    "slots array<string>, step int, span int, least int")
 
 
 def longest_fit(windows: list[tuple]) -> int:
@@ -132,19 +162,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Matches of benchmark items in documents: ``doc_id, item_id, words`` (how many of the item's words match).
 
     An item matches where consecutive windows of one alignment span ``MATCH_WORDS`` words,
-    or a whole shorter item but its first word, with values that fit among them.  Null and
-    short texts (under ``WINDOW`` words) match nothing, nor do rows without an id.
+    or a whole shorter item but its first word, with values that fit among them.  Items under
+    ``WINDOW`` words match word by word.  Null and empty texts match nothing, nor do rows
+    without an id.
     """
     items = template_windows(benchmark.where("item_id is not null").select(F.col("item_id").cast("bigint"), "text"))
     # The low bits of a window's hash are its place in the filter.
     place = F.col("window").bitwiseAND(FILTER_BITS - 1)
-    parts = items.select("size", place.alias("bit")).groupBy(F.shiftright("bit", 15).alias("part")).agg(
+    parts = items.select("literal", "size", place.alias("bit")).groupBy(F.shiftright("bit", 15).alias("part")).agg(
         F.bitmap_construct_agg(F.col("bit").bitwiseAND(32767)).alias("bits"),
-        F.collect_set("size").alias("sizes")).collect()
+        F.collect_set(F.struct("literal", "size")).alias("sizes")).collect()
     seen = template_windows(docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text"),
-                            {row.part: bytes(row.bits) for row in parts}, {size for row in parts for size in row.sizes})
-    pairs = (seen.alias("d").join(items.alias("b"), ["window", "size"])
-             .groupBy(F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"),
+                            {row.part: bytes(row.bits) for row in parts}, {tuple(kind) for row in parts for kind in row.sizes})
+    pairs = (seen.alias("d").join(items.alias("b"), ["window", "literal", "size"])
+             .groupBy(F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), "literal",
                       (F.col("d.at") - F.col("b.at")).alias("shift"))
              .agg(F.max("b.least").alias("least"), F.collect_set(F.struct(
                  "b.at", "b.step", "b.span", F.arrays_zip(F.col("b.slots").alias("b"), F.col("d.slots").alias("d"))

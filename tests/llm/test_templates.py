@@ -49,3 +49,13 @@ def test_names_of_other_lengths(spark):
     longer = item.replace("Paris", "New York").replace("Anna", "Mary Ann Lee").replace("Boris", "Jo Max")
     assert leaks_of(spark, item, [longer]) == leaks_of(spark, longer, [item]) == [True]
     assert leaks_of(spark, "who was it that Anna Maria met in New York", ["who was it that Jo met in Rome today"]) == [True]
+
+
+def test_copies_without_a_template(spark):
+    items = ["What is 12 * 35 + 7 - 4 * 9 + 18 / 3 ?", "Anna, Boris, Carla, Dana, Emil, Fritz, Greta, Hanna, Ida",
+             "The Old Man Who Sold His Boat And Never Went To Sea Again", "What is the capital of France?",
+             "WHICH RIVER CROSSES THE OLD TOWN OF THE NORTHERN PROVINCE"]
+    for item in items:
+        other = item.replace("- 4", "+ 4").replace("Emil", "Otto").replace("Boat", "Cow").replace("France", "Spain")
+        texts = [FILL + item + " " + FILL, FILL + item.lower() + " " + FILL, FILL + other.replace("TOWN", "MILL")]
+        assert leaks_of(spark, item, texts) == [True, True, False], item
