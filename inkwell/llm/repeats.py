@@ -1,16 +1,14 @@
-"""Passages that repeat across or within documents, found with suffix trees split by prefix.
+"""Passages that repeat across or within documents, found by sorting hashes of fixed windows.
 
-A passage of ``WINDOW`` words repeats if two suffixes of the corpus share so
-many words, that is, if an internal node of the suffix tree lies that deep.
-The whole tree fits no machine, but suffixes that begin differently never meet
-in it.  So suffixes are dealt out by ranges of their first words, as many words
-as it takes to make ranges of like size, and each task reads the nodes of its
-subtree off its suffixes in sorted order.
+A passage repeats if ``WINDOW`` consecutive words occur twice.  Each window
+becomes a hash of 128 bits, four letters of 32.  The hashes are dealt out by
+ranges and sorted, so equal windows meet in one task, which keeps the earliest.
+No suffix tree is built: longer repeats are runs of repeated windows.
 
 Most passages occur once, and their suffixes would only cost shuffles.  Every
 window has an anchor, its run of ``ANCHOR`` words with the smallest hash, which
 is the same wherever the window occurs.  Only windows whose anchor occurs twice
-send a suffix.
+send their hash.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from inkwell.llm.words import window_hashes, word_hashes
 
 WINDOW = 20
 ANCHOR = 6
-# A suffix is compared letter by letter; a letter is the 32-bit hash of so many words.
+# A window is compared letter by letter; a letter is the 32-bit hash of so many words.
 LETTER = WINDOW // 4
 # Windows a task gathers before it sends them on: of equal ones among them only the first goes.
 GATHERED = 1 << 20
@@ -73,7 +71,7 @@ def _candidates(hashes: np.ndarray, anchors: list[int]) -> np.ndarray:
 
 
 def _suffixes(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """``front, back, doc_id, at``: four letters of each candidate's suffix and where it starts."""
+    """``front, back, doc_id, at``: four letters of each candidate window and where it starts."""
     def leaves() -> tuple:
         front, back, key, at = (np.concatenate(part) for part in zip(*found))
         order = np.lexsort((at, key, back, front))
@@ -100,12 +98,12 @@ def _suffixes(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def node_starts(front: np.ndarray, back: np.ndarray) -> np.ndarray:
-    """Where, in sorted suffixes, one doesn't share all letters with the suffix before it."""
+    """Where, in sorted windows, one differs from the window before it."""
     return np.flatnonzero(np.concatenate([[True], (front[1:] != front[:-1]) | (back[1:] != back[:-1])]))
 
 
 def _first_leaves(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The earliest leaf below each node of window depth, from a subtree's suffixes in sorted order."""
+    """The earliest place of each window, from a range's windows in sorted order."""
     before = None
     for front, back, key, at in rows:
         if (front, back) != before:
