@@ -24,8 +24,6 @@ from inkwell.sources.store import store_as
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 # Words that mark hosts of unwanted sites.
 SEEDS = ("ads", "adult", "bets", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
-# Words of the unigram model: the corpus's most frequent ones, about 1 MB.
-VOCABULARY = 50_000
 # Words of hosts and paths fall into so many counters, whatever their number.
 BUCKETS = 1 << 16
 LONGEST_WORD = 24
@@ -51,11 +49,16 @@ def longest_rule(host: str, path: str, rules: dict[str, str]) -> str | None:
     return best
 
 
+def letter_runs(host: str, path: str) -> tuple[list[str], list[str]]:
+    """Runs of letters and of digits in a host without its top domain, and in a path, in lower case."""
+    return tuple(re.findall(r"[^\W\d_]+|\d+", text.lower()) for text in (host.rpartition(".")[0], path))
+
+
 class WordModel:
-    """Splits run-together words by the product of their frequencies."""
+    """Splits run-together words by the product of their frequencies; ``others`` counts words not in ``counts``."""
 
-    def __init__(self, counts: dict[str, int]):
-        self.total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], others: int = 0):
+        self.total = sum(counts.values()) + others + 1
         self.cost = {word: math.log(self.total / n) for word, n in counts.items()}
         self.split = lru_cache(maxsize=100_000)(self._split)
 
@@ -77,32 +80,38 @@ class WordModel:
 
     def words(self, host: str, path: str) -> tuple[list[str], list[str]]:
         """The words of a host without its top domain, and those of a path; numbers become ``0``."""
-        name = host.rpartition(".")[0].lower()
-        return tuple([word for part in re.findall(r"[^\W\d_]+|\d+", text)
-                      for word in (("0",) if part[0].isdigit() else self.split(part[:1000]))]
-                     for text in (name, path.lower()))
+        return tuple([word for part in parts for word in (("0",) if part[0].isdigit() else self.split(part[:1000]))]
+                     for parts in letter_runs(host, path))
 
 
 def bucket(kind: str, word: str) -> int:
     return xxhash.xxh3_64_intdigest(kind + word) % BUCKETS
 
 
-def page_words(pages: DataFrame, html: str = "html", size: int = VOCABULARY) -> dict[str, int]:
-    """The most frequent words of all pages' visible text with their counts, ``size`` at most.
+def page_words(pages: DataFrame, html: str = "html", url: str = "url") -> tuple[dict[str, int], int, int]:
+    """Counts, in all pages' visible text, of the words that occur inside their hosts and paths.
 
-    They are the words above a frequency that no more than ``size`` exceed, so
-    tasks don't each send that many.
+    Also returns how often all other words occur, and the highest count of any word.
     """
+    def inside(rows: Iterator[tuple]) -> Iterator[tuple]:
+        runs, parts = set(), set()
+        for value, in rows:
+            for run in {run for runs_ in letter_runs(*split_url(value)) for run in runs_} - runs:
+                runs.add(run)
+                new = {run[start:start + size] for size in range(2, LONGEST_WORD + 1)
+                       for start in range(len(run) - size + 1)} - parts
+                parts |= new
+                yield from ((part,) for part in new)
+            if len(parts) > 500_000:  # only spares repeats, which are dropped later anyway
+                runs, parts = set(), set()
+
     text = F.regexp_replace(F.lower(html), "(?s)<script.*?</script>|<style.*?</style>|<[^>]*>", " ")
     words = pages.select(F.explode(F.regexp_extract_all(text, F.lit(r"\p{L}{2,24}"), F.lit(0))).alias("word"))
     counts = store_as(words.groupBy("word").agg(F.count("*").alias("n")), "page-words")
-    level, held, least = F.floor(F.log2("n") * 16), 0, None
-    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        held += row["count"]
-        if held > size:
-            break
-        least = row.level
-    return {} if least is None else {row.word: row.n for row in counts.where(level >= least).collect()}
+    parts = map_rows(pages.select(url), inside, "word string").distinct()
+    found = {row.word: row.n for row in counts.join(parts, "word", "left_semi").collect()}
+    every = counts.agg(F.sum("n").alias("total"), F.max("n").alias("most")).first()
+    return found, (every.total or 0) - sum(found.values()), every.most or 1
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, seeds: tuple[str, ...] = SEEDS,
@@ -115,12 +124,11 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, see
     """
     verdicts = dict(rules)
     source = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))
-    counts = page_words(pages, html)
-    known = max(counts.values(), default=1)
-    counts |= {word: max(known, counts.get(word, 0)) for word in seeds}
+    counts, others, most = page_words(pages, html, url)
+    counts |= dict.fromkeys(seeds, most)
 
     def learn(rows: Iterator[tuple]) -> Iterator[tuple]:
-        model = WordModel(counts)
+        model = WordModel(counts, others)
         for _, value in rows:
             host, path = model.words(*split_url(value))
             unwanted = not set(seeds).isdisjoint(host)
@@ -133,7 +141,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, see
     weights = {row.bucket: math.log((row.bad + 1) / bad) - math.log((row.good + 1) / good) for row in seen}
 
     def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
-        model = WordModel(counts)
+        model = WordModel(counts, others)
         for key, value in rows:
             host, path = split_url(value)
             rule = longest_rule(host, path, verdicts)

@@ -1,6 +1,6 @@
 """URL parts and rules by hand, segmentation, and verdicts on made-up pages."""
 
-from inkwell.llm.urls import WordModel, judge_urls, longest_rule, RULES, split_url
+from inkwell.llm.urls import WordModel, judge_urls, longest_rule, page_words, RULES, split_url
 
 RULE = dict(RULES)
 
@@ -36,3 +36,11 @@ def test_verdicts(spark):
     assert {got[n].verdict for n in range(40, 160)} == {"allow"}
     assert got[161][1:5] == ("", "", None, "allow") and got[None][3:5] == ("net/", "block")
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_rare_words_of_hosts_are_known(spark):
+    # Made-up words: 60,000 occur twice, and the host's two only once.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    many = " ".join("q" + "".join(letters[n // 26 ** k % 26] for k in range(4)) for n in range(60_000))
+    pages = spark.createDataFrame([("http://meadowlantern.com/", f"{many} {many} meadow lantern")], "url string, html string")
+    assert page_words(pages) == ({"meadow": 1, "lantern": 1}, 120_000, 2)
