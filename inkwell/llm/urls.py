@@ -80,7 +80,7 @@ class WordModel:
 
     def words(self, host: str, path: str) -> tuple[list[str], list[str]]:
         """The words of a host without its top domain, and those of a path; numbers become ``0``."""
-        return tuple([word for part in parts for word in (("0",) if part[0].isdigit() else self.split(part[:1000]))]
+        return tuple([word for part in parts for word in (("0",) if part[0].isdigit() else self.split(part))]
                      for parts in letter_runs(host, path))
 
 

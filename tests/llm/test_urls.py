@@ -44,3 +44,7 @@ def test_rare_words_of_hosts_are_known(spark):
     many = " ".join("q" + "".join(letters[n // 26 ** k % 26] for k in range(4)) for n in range(60_000))
     pages = spark.createDataFrame([("http://meadowlantern.com/", f"{many} {many} meadow lantern")], "url string, html string")
     assert page_words(pages) == ({"meadow": 1, "lantern": 1}, 120_000, 2)
+
+
+def test_long_runs_are_split_to_their_end():
+    assert WordModel({"garden": 5}).words("garden" * 300 + ".com", "") == (["garden"] * 300, [])
