@@ -119,7 +119,8 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, see
     """A verdict on every URL: ``page_id, host, path, rule, verdict, score, words``.
 
     The longest fitting rule decides.  Without one, ``score`` does: the log odds
-    of naive Bayes that the URL is unwanted, above 0 for ``block``.  A null URL,
+    of naive Bayes that the URL is unwanted, above 0 for ``block``, which begin with
+    the ratio of unwanted URLs to others.  A null URL,
     or one without ``://``, has an empty host and path and no words: ``allow``.
     """
     verdicts = dict(rules)
@@ -132,11 +133,15 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, see
         for _, value in rows:
             host, path = model.words(*split_url(value))
             unwanted = not set(seeds).isdisjoint(host)
+            if host or path:
+                yield unwanted, None  # counts the URL itself
             yield from ((unwanted, place) for place in
                         [*(bucket("host ", word) for word in host), *(bucket("path ", word) for word in path)])
 
     seen = map_rows(source, learn, "unwanted boolean, bucket int").groupBy("bucket").agg(
         F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good")).collect()
+    prior = sum(math.log((row.bad + 1) / (row.good + 1)) for row in seen if row.bucket is None)
+    seen = [row for row in seen if row.bucket is not None]
     bad, good = (sum(row[name] for row in seen) + len(seen) for name in ("bad", "good"))
     weights = {row.bucket: math.log((row.bad + 1) / bad) - math.log((row.good + 1) / good) for row in seen}
 
@@ -146,8 +151,9 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, see
             host, path = split_url(value)
             rule = longest_rule(host, path, verdicts)
             words = model.words(host, path)
-            score = sum(weights.get(bucket(kind, word), 0.0)
-                        for kind, part in zip(("host ", "path "), words) for word in part)
+            score = sum((weights.get(bucket(kind, word), 0.0)
+                         for kind, part in zip(("host ", "path "), words) for word in part),
+                        prior if any(words) else 0.0)
             verdict = verdicts[rule] if rule else "block" if score > 0 else "allow"
             yield key, host, path, rule, verdict, score, " ".join(words[0] + words[1])
 

@@ -48,3 +48,12 @@ def test_rare_words_of_hosts_are_known(spark):
 
 def test_long_runs_are_split_to_their_end():
     assert WordModel({"garden": 5}).words("garden" * 300 + ".com", "") == (["garden"] * 300, [])
+
+
+def test_rare_hosts_are_not_blocked(spark):
+    # Made-up pages: few unwanted ones, many others, and a host with a single page.
+    urls = ["http://pills.com/shop"] * 5 + ["http://garden.com/news"] * 300 + ["http://meadow.com"]
+    pages = spark.createDataFrame([(n, url, "pills garden meadow shop news") for n, url in enumerate(urls)],
+                                  "page_id long, url string, html string")
+    got = {row.page_id: row.verdict for row in judge_urls(pages, rules=()).collect()}
+    assert (got[0], got[5], got[305]) == ("block", "allow", "allow")
