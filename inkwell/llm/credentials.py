@@ -34,11 +34,10 @@ OWNERS = 2
 
 
 def looks_random(value: str) -> bool:
-    """Letters of both cases and digits, mixed as evenly as random keys are."""
+    """Characters with digits among them, mixed as evenly as random keys are; letters may be of one case."""
     counts = Counter(value)
     bits = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
-    return (bits >= SUSPECT_BITS and any(c.isdigit() for c in value) and any(c.islower() for c in value)
-            and any(c.isupper() for c in value))
+    return bits >= SUSPECT_BITS and any(c.isdigit() for c in value)
 
 
 def find_spans(text: str) -> list[tuple[int, int, int, str]]:

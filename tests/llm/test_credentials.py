@@ -37,3 +37,13 @@ def test_spans(spark):
     assert got[1].spans == "owned:4:24" and got[None].spans == "owned:0:20"
     assert got[105].spans == "" and got[105].n_copied == 1 and got[105].most_repositories == 9
     assert scan_secrets(docs.limit(0), F.col("source"), F.col("source")).count() == 0
+
+
+def test_keys_in_one_case(spark):
+    # Made-up keys: upper-case hexadecimal, base32, and lower-case letters with digits.
+    keys = ["9F3A7C01E5B82D46F0A9", "MZXW6YTBOI5DK3LQ7NSA", "q7w3zx81rt5yu9iop2ks"]
+    rows = [(n, f"see {key} here", "mine") for n, key in enumerate(keys)]
+    rows += [(10 + n, "see K5QXE2LTMVZGC7DFNB4A here", f"other{n}") for n in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {row.doc_id: row.spans for row in scan_secrets(docs, F.col("source"), F.col("source")).collect()}
+    assert got == {n: "owned:4:24" if n < 3 else "" for n, *_ in rows}
