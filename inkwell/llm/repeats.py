@@ -1,7 +1,7 @@
 """Passages that repeat across or within documents, found by sorting hashes of fixed windows.
 
 A passage repeats if ``WINDOW`` consecutive words occur twice.  Each window
-becomes a hash of 128 bits, four letters of 32.  The hashes are dealt out by
+becomes two hashes of 64 bits, both over all of its words.  They are dealt out by
 ranges and sorted, so equal windows meet in one task, which keeps the earliest.
 No suffix tree is built: longer repeats are runs of repeated windows.
 
@@ -20,12 +20,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from inkwell.llm.rows import map_rows, map_to_columns
-from inkwell.llm.words import window_hashes, word_hashes
+from inkwell.llm.words import combined, window_hashes, word_hashes
 
 WINDOW = 20
 ANCHOR = 6
-# A window is compared letter by letter; a letter is the 32-bit hash of so many words.
-LETTER = WINDOW // 4
+# A window's hashes combine those of its runs of so many words.
+RUN = WINDOW // 4
 # Windows a task gathers before it sends them on: of equal ones among them only the first goes.
 GATHERED = 1 << 20
 
@@ -71,7 +71,7 @@ def _candidates(hashes: np.ndarray, anchors: list[int]) -> np.ndarray:
 
 
 def _suffixes(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """``front, back, doc_id, at``: four letters of each candidate window and where it starts."""
+    """``front, back, doc_id, at``: both hashes of each candidate window and where it starts."""
     def leaves() -> tuple:
         front, back, key, at = (np.concatenate(part) for part in zip(*found))
         order = np.lexsort((at, key, back, front))
@@ -85,9 +85,9 @@ def _suffixes(rows: Iterator[tuple]) -> Iterator[tuple]:
         at = _candidates(hashes, anchors)
         if not len(at):
             continue
-        letters = window_hashes(hashes, LETTER) >> np.uint64(32)
-        front, back = ((letters[at + k] << np.uint64(32) | letters[at + k + LETTER]).view(np.int64)
-                       for k in (0, 2 * LETTER))
+        runs = window_hashes(hashes, RUN)
+        parts = [runs[at + k] for k in range(0, WINDOW, RUN)]
+        front, back = combined(parts).view(np.int64), combined(parts[::-1]).view(np.int64)
         found.append((front, back, np.full(len(at), key, np.int64), at.astype(np.int32)))
         size += len(at)
         if size >= GATHERED:

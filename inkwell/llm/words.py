@@ -48,11 +48,16 @@ def word_hashes(data: bytes) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+def combined(parts: list[np.ndarray]) -> np.ndarray:
+    """One 64-bit hash for the hashes at each place of ``parts``; sequences that differ in one part never share it."""
+    found = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        found = (found ^ part) * MIX
+        found ^= found >> np.uint64(31)
+    return found
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One 64-bit hash for every ``size`` consecutive hashes."""
     n = max(0, len(hashes) - size + 1)
-    found = np.zeros(n, np.uint64)
-    for k in range(size):
-        found = (found ^ hashes[k:k + n]) * MIX
-        found ^= found >> np.uint64(31)
-    return found
+    return combined([hashes[k:k + n] for k in range(size)]) if size else np.zeros(n, np.uint64)

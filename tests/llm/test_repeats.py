@@ -50,3 +50,12 @@ def test_against_all_windows(spark):
     assert got.pop(None)[1] == 0
     assert got == expected(texts)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_windows_that_differ_in_one_word_are_different(spark):
+    # Made-up boilerplate: only one number differs.
+    numbers = [89234, 190118, *range(200_000, 260_000)]
+    words_ = [f"w{k}" for k in range(19)]
+    rows = [(number, " ".join(words_[:7] + [str(number)] + words_[7:])) for number in numbers]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert remove_repeats(docs).where("n_removed > 0").count() == 0
