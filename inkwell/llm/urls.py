@@ -2,9 +2,9 @@
 
 Host names run words together (``cheappills``).  A unigram model of the pages'
 own words splits them at the most probable places (Viterbi), and multinomial
-naive Bayes weighs the words of host and path.  It learns from the URLs whose
-host contains one of a few seed words of unwanted sites, so it also blocks
-hosts that only use the words found beside those.
+naive Bayes weighs the words of host and path.  It learns from labelled URLs.
+Without any, it learns from the pages' own: those whose host has one of a few seed
+words of unwanted sites, so it also blocks hosts that only use the words beside those.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ SEEDS = ("ads", "adult", "bets", "casino", "escort", "pills", "poker", "porn", "
 # Words of hosts and paths fall into so many counters, whatever their number.
 BUCKETS = 1 << 16
 LONGEST_WORD = 24
+LEAST_BESIDE = 3
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -39,14 +40,10 @@ def split_url(url: str | None) -> tuple[str, str]:
 
 def longest_rule(host: str, path: str, rules: dict[str, str]) -> str | None:
     """The longest rule that fits a URL: tried for the host and each domain above it."""
-    labels, best = host.split("."), None
-    for start in range(len(labels)):
-        address = ".".join(labels[start:]) + path
-        for end in range(len(address), 0, -1):
-            if address[:end] in rules and "/" in address[:end] and (best is None or end > len(best)):
-                best = address[:end]
-                break
-    return best
+    address, starts = host + path, [0, *(dot.end() for dot in re.finditer(r"\.", host))]
+    sizes = sorted({len(rule) for rule in rules}, reverse=True)
+    return next((address[start:start + size] for size in sizes for start in starts
+                 if start + size > len(host) and address[start:start + size] in rules), None)
 
 
 def letter_runs(host: str, path: str) -> tuple[list[str], list[str]]:
@@ -84,14 +81,23 @@ class WordModel:
                      for parts in letter_runs(host, path))
 
 
+    def has_seed(self, host: str, seeds: frozenset[str]) -> bool:
+        """Whether a seed is a word of the host, alone or beside words of ``LEAST_BESIDE`` letters or more.
+
+        Shorter ones are mostly the rest of an unknown word, as in ``he-ads``.
+        """
+        return any(not seeds.isdisjoint(found) and all(len(word) >= LEAST_BESIDE for word in found)
+                   for found in map(self.split, letter_runs(host, "")[0]))
+
+
 def bucket(kind: str, word: str) -> int:
     return xxhash.xxh3_64_intdigest(kind + word) % BUCKETS
 
 
-def page_words(pages: DataFrame, html: str = "html", url: str = "url") -> tuple[dict[str, int], int, int]:
+def page_words(pages: DataFrame, html: str = "html", url: str = "url") -> tuple[dict[str, int], int]:
     """Counts, in all pages' visible text, of the words that occur inside their hosts and paths.
 
-    Also returns how often all other words occur, and the highest count of any word.
+    Also returns how often all other words occur.
     """
     def inside(rows: Iterator[tuple]) -> Iterator[tuple]:
         runs, parts = set(), set()
@@ -110,35 +116,41 @@ def page_words(pages: DataFrame, html: str = "html", url: str = "url") -> tuple[
     counts = store_as(words.groupBy("word").agg(F.count("*").alias("n")), "page-words")
     parts = map_rows(pages.select(url), inside, "word string").distinct()
     found = {row.word: row.n for row in counts.join(parts, "word", "left_semi").collect()}
-    every = counts.agg(F.sum("n").alias("total"), F.max("n").alias("most")).first()
-    return found, (every.total or 0) - sum(found.values()), every.most or 1
+    return found, (counts.agg(F.sum("n")).first()[0] or 0) - sum(found.values())
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, seeds: tuple[str, ...] = SEEDS,
-               page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+               page_id: str = "page_id", url: str = "url", html: str = "html",
+               labelled: DataFrame | None = None) -> DataFrame:
     """A verdict on every URL: ``page_id, host, path, rule, verdict, score, words``.
 
     The longest fitting rule decides.  Without one, ``score`` does: the log odds
     of naive Bayes that the URL is unwanted, above 0 for ``block``, which begin with
-    the ratio of unwanted URLs to others.  A null URL,
+    the ratio of unwanted URLs to others.  It is learnt from ``labelled`` (``url,
+    unwanted``) or, without that, from the pages whose host has a seed.  A null URL,
     or one without ``://``, has an empty host and path and no words: ``allow``.
     """
     verdicts = dict(rules)
     source = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))
-    counts, others, most = page_words(pages, html, url)
-    counts |= dict.fromkeys(seeds, most)
+    counts, others = page_words(pages, html, url)
+    counts = dict.fromkeys(seeds, 1) | counts
+    marks = frozenset(seeds)
+    lessons = (source.select(F.lit(None).cast("boolean"), "url") if labelled is None
+               else labelled.where("unwanted is not null").select("unwanted", "url"))
 
     def learn(rows: Iterator[tuple]) -> Iterator[tuple]:
         model = WordModel(counts, others)
-        for _, value in rows:
-            host, path = model.words(*split_url(value))
-            unwanted = not set(seeds).isdisjoint(host)
+        for unwanted, value in rows:
+            parts = split_url(value)
+            host, path = model.words(*parts)
+            if unwanted is None:
+                unwanted = model.has_seed(parts[0], marks)
             if host or path:
                 yield unwanted, None  # counts the URL itself
             yield from ((unwanted, place) for place in
                         [*(bucket("host ", word) for word in host), *(bucket("path ", word) for word in path)])
 
-    seen = map_rows(source, learn, "unwanted boolean, bucket int").groupBy("bucket").agg(
+    seen = map_rows(lessons, learn, "unwanted boolean, bucket int").groupBy("bucket").agg(
         F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good")).collect()
     prior = sum(math.log((row.bad + 1) / (row.good + 1)) for row in seen if row.bucket is None)
     seen = [row for row in seen if row.bucket is not None]

@@ -1,5 +1,7 @@
 """URL parts and rules by hand, segmentation, and verdicts on made-up pages."""
 
+import time
+
 from inkwell.llm.urls import WordModel, judge_urls, longest_rule, page_words, RULES, split_url
 
 RULE = dict(RULES)
@@ -43,7 +45,7 @@ def test_rare_words_of_hosts_are_known(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     many = " ".join("q" + "".join(letters[n // 26 ** k % 26] for k in range(4)) for n in range(60_000))
     pages = spark.createDataFrame([("http://meadowlantern.com/", f"{many} {many} meadow lantern")], "url string, html string")
-    assert page_words(pages) == ({"meadow": 1, "lantern": 1}, 120_000, 2)
+    assert page_words(pages) == ({"meadow": 1, "lantern": 1}, 120_000)
 
 
 def test_long_runs_are_split_to_their_end():
@@ -57,3 +59,38 @@ def test_rare_hosts_are_not_blocked(spark):
                                   "page_id long, url string, html string")
     got = {row.page_id: row.verdict for row in judge_urls(pages, rules=()).collect()}
     assert (got[0], got[5], got[305]) == ("block", "allow", "allow")
+
+
+def test_seeds_inside_ordinary_words(spark):
+    # Made-up pages: heads, beads and broads hold a seed by chance, and freeads is one.
+    hosts = ["heads", "beads", "freeads", "garden", "meadow"]
+    pages = spark.createDataFrame([(n, f"http://{hosts[n % 5]}.com/{n}", "he be free the garden he be heads") for n in range(200)],
+                                  "page_id long, url string, html string")
+    got = {row.host: row.verdict for row in judge_urls(pages, rules=()).collect()}
+    assert got == {"heads.com": "allow", "beads.com": "allow", "freeads.com": "block", "garden.com": "allow",
+                   "meadow.com": "allow"}
+
+
+def test_long_paths_take_little_time():
+    start = time.monotonic()
+    assert longest_rule("a." * 50_000 + "org", "/fr/" + "x/" * 500_000, RULE) == "org/fr/"
+    assert time.monotonic() - start < 1
+
+
+def test_labelled_urls_teach_words_without_a_seed(spark):
+    # Made-up labels: no host has a seed word.
+    labels = [(f"http://luckyspins{n}.com/play", True) for n in range(30)]
+    labels += [(f"http://gardennews{n}.com/read", False) for n in range(60)] + [("http://lucky.com", None)]
+    pages = spark.createDataFrame([(1, "http://spinslucky.com/play", "lucky spins garden news"),
+                                   (2, "http://newsgarden.com/read", "")], "page_id long, url string, html string")
+    found = judge_urls(pages, rules=(), seeds=(), labelled=spark.createDataFrame(labels, "url string, unwanted boolean"))
+    assert {row.page_id: row.verdict for row in found.collect()} == {1: "block", 2: "allow"}
+
+
+def test_a_left_out_seed_is_found_by_its_neighbours(spark):
+    # Made-up pages: cheap mostly stands beside pills, and now and then beside the left-out casino.
+    hosts = ["cheappills"] * 24 + ["cheapcasino"] + ["garden", "meadow"] * 18
+    pages = spark.createDataFrame([(n, f"http://{hosts[n % len(hosts)]}.com/{n}", "cheap pills casino garden meadow")
+                                   for n in range(305)], "page_id long, url string, html string")
+    got = {row.host: row.verdict for row in judge_urls(pages, rules=(), seeds=("pills",)).collect()}
+    assert (got["cheapcasino.com"], got["garden.com"]) == ("block", "allow")
