@@ -31,6 +31,8 @@ UNITS = frozenset("""% percent kg g mg lb lbs oz km m cm mm mi miles mile feet f
 WINDOW = 8
 # Words of a window that must stand for themselves; with fewer, its values must be the same.
 PLAIN_WORDS = 4
+# Items with fewer words say too little to be told from running text, so they must be a sentence or line of their own.
+SENTENCE_WORDS = 5
 # Words that a match spans at least; shorter items must match as a whole.
 MATCH_WORDS = 13
 PUNCTUATION = "\"'“”‘’()[]{}<>.,;:!?*_-—|"
@@ -79,6 +81,16 @@ def template(words: list[bytes], cache: Words) -> tuple[np.ndarray, np.ndarray,
     return plain, hashes[starts], (number | unit | name)[starts], np.append(starts, len(words))
 
 
+def own_sentences(text: str, size: int, cache: Words) -> np.ndarray:
+    """Where ``size`` words of a text begin and end with a sentence or a line."""
+    ends: list[bool] = []
+    for line in text.encode().split(b"\n"):
+        if words := line.split():
+            ends += [cache[word] & int(ENDS) != 0 for word in words[:-1]] + [True]
+    closed = np.array(ends)
+    return np.flatnonzero(np.concatenate([[True], closed[:-1]])[:len(closed) - size + 1] & closed[size - 1:])
+
+
 def literal_windows(plain: np.ndarray, edges: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the text's own words behind ``size`` template words, for each window in ``at``."""
     order = np.arange(len(plain)) - np.repeat(edges[:-1], np.diff(edges))
@@ -123,6 +135,8 @@ def template_windows(texts: DataFrame, bitmap: dict[int, bytes] | None = None,
                 if bits is not None:
                     place = (found % np.uint64(FILTER_BITS)).astype(np.int64)
                     places = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                    if literal and size < SENTENCE_WORDS and len(places):
+                        places = np.intersect1d(places, own_sentences(text, size, cache))
                     if literal and size < WINDOW:  # a whole item, which one place is enough for
                         places = places[np.unique(found[places], return_index=True)[1]]
                 # The first word may pass for a name where no sentence begins, so a template can do without it.
@@ -163,7 +177,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item matches where consecutive windows of one alignment span ``MATCH_WORDS`` words,
     or a whole shorter item but its first word, with values that fit among them.  Items under
-    ``WINDOW`` words match word by word.  Null and empty texts match nothing, nor do rows
+    ``WINDOW`` words match word by word, those under ``SENTENCE_WORDS`` only as a sentence or line
+    of their own.  Null and empty texts match nothing, nor do rows
     without an id.
     """
     items = template_windows(benchmark.where("item_id is not null").select(F.col("item_id").cast("bigint"), "text"))

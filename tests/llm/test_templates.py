@@ -59,3 +59,9 @@ def test_copies_without_a_template(spark):
         other = item.replace("- 4", "+ 4").replace("Emil", "Otto").replace("Boat", "Cow").replace("France", "Spain")
         texts = [FILL + item + " " + FILL, FILL + item.lower() + " " + FILL, FILL + other.replace("TOWN", "MILL")]
         assert leaks_of(spark, item, texts) == [True, True, False], item
+
+
+def test_very_short_items_need_a_sentence_of_their_own(spark):
+    texts = ["She said yes to all of it.", "Is it true?\nYes\nNo", "Really? Yes. That is all.", "yes", "Yes, of course.", ""]
+    assert leaks_of(spark, "Yes", texts) == [False, True, True, True, False, False]
+    assert leaks_of(spark, "Who wrote it?", ["I know who wrote it then", "Guess: who wrote it?"]) == [False, True]
