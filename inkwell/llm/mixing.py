@@ -22,6 +22,8 @@ from inkwell.sources.store import store_as
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 32
 SHARD_BLOCKS = 1 << 18
+# Slots that one task makes, on average.
+TASK_SLOTS = 1 << 18
 # A source takes at most so many times its own size.
 MOST_REPEATS = 3
 # Parts of a source whose documents are numbered apart from each other.
@@ -121,7 +123,9 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int
 
     draws = spark.createDataFrame(list(draw_shards(slots, shard_blocks, seed)),
                                   "shard int, number int, first bigint, n bigint")
-    taken = (map_rows(draws.repartition("shard", "number"), indices, "shard int, number int, blocks array<bigint>", 64)
+    # A given number of tasks isn't merged, though the draws are small: each makes many slots.
+    tasks = 1 + sum(slots) // TASK_SLOTS
+    taken = (map_rows(draws.repartition(tasks, "shard", "number"), indices, "shard int, number int, blocks array<bigint>", 64)
              .select("number", F.explode("blocks").alias("block"))
              .groupBy("number", "block").agg(F.count("*").alias("times")))
     width = F.lit(block_words)
@@ -157,7 +161,7 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
               .join(placed.where("size > 0").select("number", "first", "doc_id", "text_hash"), ["number", "first"])
               .groupBy("doc_id", "text_hash").agg(F.collect_list("pieces").alias("mix_pieces")))
     # Equal rows are one here and have one list of pieces each.
-    rows = (docs.withColumn("mix_hash", F.xxhash64("text")).groupBy(F.col("doc_id").alias("mix_id"), "mix_hash")
+    rows = (docs.groupBy(F.col("doc_id").alias("mix_id"), F.xxhash64("text").alias("mix_hash"))
             .agg(F.first(F.struct(*docs.columns)).alias("row")))
     joined = rows.join(chosen, F.col("mix_id").eqNullSafe(F.col("doc_id")) & (F.col("mix_hash") == F.col("text_hash")))
     at = docs.columns.index("text")
