@@ -68,10 +68,9 @@ def in_force_balances(events: DataFrame, group_cols: list[str], date_col: str,
 
     Plan: events are summed per (group, date), running sums are taken with a
     window per group ordered by date, and each constant stretch between two
-    event dates is expanded to the days it covers (clipped at the last report
-    date, found by a scalar subquery) and equi-joined to the report dates.
-    The expansion is bounded by groups x days on which something is in
-    force, never by the number of input rows.
+    event dates takes those report dates that it covers from one sorted array
+    of them (a scalar subquery, bounded by the distinct dates).  Nothing is
+    expanded to calendar days, so an end in the year 9999 costs one date.
     """
     point_cols = list(point_cols)
     per_date = events.groupBy(*group_cols, date_col).agg(
@@ -85,14 +84,10 @@ def in_force_balances(events: DataFrame, group_cols: list[str], date_col: str,
         *[F.sum(c).over(running).alias(c) for c in running_cols],
         *point_cols,
     ).where(F.col(positive_col) > 0)
-    last_day = at_dates.agg(F.max(date_col)).scalar()
-    days = stretches.where(F.col("_from") <= last_day).select(
-        *group_cols, "_from", *running_cols, *point_cols,
-        F.explode(F.sequence(
-            F.col("_from"),
-            F.least(F.coalesce(F.date_sub(F.col("_until"), 1), last_day), last_day)
-        )).alias(date_col))
-    return days.join(at_dates, date_col, "inner").select(
+    dates = at_dates.agg(F.array_sort(F.collect_set(date_col))).scalar()
+    covered = F.filter("_dates", lambda day: (day >= F.col("_from"))
+                       & (F.col("_until").isNull() | (day < F.col("_until"))))
+    return stretches.withColumn("_dates", dates).select("*", F.explode(covered).alias(date_col)).select(
         *group_cols, date_col, *running_cols,
         *[F.when(F.col(date_col) == F.col("_from"), F.col(c)).otherwise(F.lit(0)).alias(c)
           for c in point_cols])
