@@ -42,22 +42,23 @@ class Node:
     inputs: tuple[str, ...]
     build: Callable[[dict[str, DataFrame]], DataFrame]
     keep: str  # "view" (never stored) or "table" (written as a versioned Parquet table)
+    source: str | None = None  # the raw table that a staging view reads
 
 
 def model_graph(spark: SparkSession, raw: RawTables, as_of: dt.date = REPORT_DAY,
                 clock: dt.datetime = REPORT_CLOCK) -> list[Node]:
     """Every model of the project in dependency order."""
     return [
-        Node("stg_articles", (), lambda m: staging.stg_articles_of(raw.articles), "view"),
-        Node("stg_readers", (), lambda m: staging.stg_readers_of(raw.readers), "view"),
-        Node("stg_pageviews", (), lambda m: staging.stg_pageviews_of(raw.pageviews), "view"),
+        Node("stg_articles", (), lambda m: staging.stg_articles_of(raw.articles), "view", "raw_articles"),
+        Node("stg_readers", (), lambda m: staging.stg_readers_of(raw.readers), "view", "raw_readers"),
+        Node("stg_pageviews", (), lambda m: staging.stg_pageviews_of(raw.pageviews), "view", "raw_pageviews"),
         Node("stg_subscriptions", (),
-             lambda m: staging.stg_subscriptions_of(raw.subscriptions), "view"),
-        Node("stg_ad_campaigns", (), lambda m: staging.stg_ad_campaigns_of(raw.campaigns), "view"),
+             lambda m: staging.stg_subscriptions_of(raw.subscriptions), "view", "raw_subscriptions"),
+        Node("stg_ad_campaigns", (), lambda m: staging.stg_ad_campaigns_of(raw.campaigns), "view", "raw_ad_campaigns"),
         Node("stg_newsletter_sends", (),
-             lambda m: staging.stg_newsletter_sends_of(raw.sends), "view"),
+             lambda m: staging.stg_newsletter_sends_of(raw.sends), "view", "raw_newsletter_sends"),
         Node("stg_paywall_events", (),
-             lambda m: staging.stg_paywall_events_of(raw.paywall), "view"),
+             lambda m: staging.stg_paywall_events_of(raw.paywall), "view", "raw_paywall_events"),
         Node("int_article_engagement", ("stg_pageviews", "stg_ad_campaigns"),
              lambda m: article_engagement(m["stg_pageviews"], m["stg_ad_campaigns"]),
              "table"),
@@ -107,6 +108,17 @@ KNOWN_DIRTY = frozenset([
     "stg_newsletter_sends", "stg_paywall_events", "int_article_engagement", "int_reader_revenue"])
 
 
+def failed_tests(model: str, built: dict[str, DataFrame]) -> list[Row]:
+    """The declared tests that a built model fails: ``model, column_name, test, failures``."""
+    tests = tests_of(model)
+    return quality_report_of(built, tests).where("status = 'fail'").drop("status").collect() if tests else []
+
+
+def known_dirty(failure: Row) -> bool:
+    """Whether a failed test is a mere warning, as the model's rows are known to be dirty."""
+    return failure.model in KNOWN_DIRTY
+
+
 def run_build(spark: SparkSession, raw: RawTables, folder: str, as_of: dt.date = REPORT_DAY,
               clock: dt.datetime = REPORT_CLOCK, skip_failed: bool = True,
               warn_only: Callable[[Row], bool] = lambda failure: False
@@ -124,11 +136,9 @@ def run_build(spark: SparkSession, raw: RawTables, folder: str, as_of: dt.date =
         if skip_failed and not all(i in passed for i in node.inputs):
             outcome.append((node.name, "skipped", None, None, None))
             continue
-        result = keep(node, node.build(built), folder)
-        built[node.name] = result
+        built[node.name] = result = keep(node, node.build(built), folder)
         row_count = result.count()
-        tests = tests_of(node.name)
-        found = quality_report_of(built, tests).where("status = 'fail'").drop("status").collect() if tests else []
+        found = failed_tests(node.name, built)
         warned = sum(map(warn_only, found))
         failures += [(*failure, "warn" if warn_only(failure) else "error") for failure in found]
         if warned == len(found):
@@ -148,7 +158,7 @@ def full_build(spark: SparkSession, root: str) -> DataFrame:
 def full_build_with_severity(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled build, in which failed tests of staging and intermediate models are only warnings."""
     outcome, _ = run_build(spark, RawTables.load(spark, root), job_folder(spark, "full_build_with_severity"),
-                           warn_only=lambda failure: failure.model in KNOWN_DIRTY)
+                           warn_only=known_dirty)
     return outcome
 
 

@@ -8,12 +8,14 @@ silently re-typed.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.sources.schemas import RAW_SCHEMAS
+from inkwell.sources.store import _jvm_fs
 
 
 def raw_path(root: str, name: str) -> str:
@@ -27,6 +29,16 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(root, name))
 
 
+def file_version(spark: SparkSession, root: str, name: str) -> str:
+    """A hash that changes whenever the files of a raw table do: their names, sizes or times of writing."""
+    fs, path = _jvm_fs(spark, raw_path(root, name))
+    files, found = fs.listFiles(path, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toUri().getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(found)).encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The seven raw tables of one load, as lazy DataFrames."""
