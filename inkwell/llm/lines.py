@@ -127,8 +127,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             yield keys[again], [hashes[k] for k in again]
 
     lines = store_as(map_to_columns(known, suspects, "doc_id bigint, line binary"), "suspected-lines")
-    owners = lines.groupBy("line").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    gone = (lines.join(owners.where("owner < last"), "line").where("doc_id > owner")
+    # Stored, so that both sides of the join are plain shuffles: only those are split where a line is very common.
+    owners = store_as(lines.groupBy("line").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                      .where("owner < last").select("line", "owner"), "repeated-lines")
+    gone = (lines.join(owners, "line").where("doc_id > owner")
             .groupBy("doc_id").agg(F.collect_set("line").alias("gone")))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
