@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.functions import day_of
+from inkwell.functions import day_of, month_start
 from inkwell.operators.approx import approx_distinct, approx_quantiles, top_k_per_group
 from inkwell.plans.reports import fact_of
 from inkwell.plans.tables import Staged
@@ -77,3 +77,33 @@ def approx_engaged_seconds_quantiles(spark: SparkSession, root: str) -> DataFram
 def top_articles_by_section(spark: SparkSession, root: str) -> DataFrame:
     """Top ten articles of each section by page views, with attention per view."""
     return top_articles(fact_of(Staged.load(spark, root)))
+
+
+CUBE_DIMENSIONS = ["view_month", "section", "device_type", "traffic_source"]
+
+
+def audience_cube_of(pageviews: DataFrame, articles: DataFrame) -> DataFrame:
+    """Audience figures of known articles' views for every subset of four dimensions, from one scan.
+
+    ``grouped_by`` names the dimensions broken out, which tells a NULL value
+    from a subtotal.  Readers and sessions are exact at every level.  Views are
+    reduced to one row per reader, session and article before the join, so the
+    cube repeats those rather than every view.
+    """
+    keys = ["view_month", "device_type", "traffic_source", "reader_id", "session_id"]
+    views = (pageviews.where(F.col("article_id").isNotNull())
+             .withColumn("view_month", month_start("viewed_at")).groupBy("article_id", *keys)
+             .agg(F.count(F.lit(1)).alias("views"), F.sum("engaged_seconds").alias("seconds")))
+    names = [F.when(F.grouping(name) == 0, F.lit(name)) for name in CUBE_DIMENSIONS]
+    cube = views.join(articles.select("article_id", "section"), "article_id").cube(*CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *names).alias("grouped_by"), F.sum("views").alias("pageviews"),
+        F.count_distinct("reader_id").alias("unique_readers"), F.count_distinct("session_id").alias("sessions"),
+        F.sum("seconds").alias("engaged_seconds"))
+    return cube.where("pageviews > 0").select(
+        "grouped_by", *CUBE_DIMENSIONS, "pageviews", "unique_readers", "sessions", "engaged_seconds")
+
+
+def audience_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The audience by month, section, device and traffic source, with every subtotal."""
+    staged = Staged.load(spark, root)
+    return audience_cube_of(staged.pageviews, staged.articles)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inkwell.functions import day_of
 from inkwell.functions.money import MONEY
 from inkwell.operators.intervals import date_spine, in_force_balances
 from inkwell.plans.tables import Staged
@@ -87,3 +88,37 @@ def rpt_subscription_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily subscription balances and recurring revenue by plan, period and status."""
     return store_as(subscription_revenue_daily(Staged.load(spark, root).subscriptions),
                     "rpt_subscription_revenue_daily")
+
+
+def subscriptions_at_views(pageviews: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The subscription that counts for each reader and day with views: ``reader_id, day, subscription_id, plan_name``.
+
+    Of several in force on that day, it is the one that started last, then the
+    one with the greatest id.  Readers meet their subscriptions once for each
+    day they read, however many pages they viewed.
+    """
+    days = (pageviews.select("reader_id", day_of("viewed_at").alias("day"))
+            .where("reader_id is not null and day is not null").distinct())
+    in_force = ((F.col("started_at") <= F.col("day"))
+                & (F.col("ended_at").isNull() | (F.col("ended_at") >= F.col("day"))))
+    last = F.max(F.struct("started_at", "subscription_id", "plan_name")).alias("last")
+    return (days.join(subscriptions.select("reader_id", "started_at", "ended_at", "subscription_id", "plan_name"), "reader_id")
+            .where(in_force).groupBy("reader_id", "day").agg(last)
+            .select("reader_id", "day", "last.subscription_id", "last.plan_name"))
+
+
+def reading_by_plan(pageviews: DataFrame, subscriptions: DataFrame, articles: DataFrame) -> DataFrame:
+    """Views, exact readers and attention by section and by the reader's plan on the day of the view."""
+    views = (pageviews.groupBy("article_id", "reader_id", day_of("viewed_at").alias("day"))
+             .agg(F.count(F.lit(1)).alias("views"), F.sum("engaged_seconds").alias("seconds")))
+    return (views.join(subscriptions_at_views(pageviews, subscriptions), ["reader_id", "day"], "left")
+            .join(articles.select("article_id", "section"), "article_id", "left")
+            .groupBy("section", F.col("subscription_id").isNotNull().alias("subscribed"), "plan_name")
+            .agg(F.sum("views").alias("pageviews"), F.count_distinct("reader_id").alias("unique_readers"),
+                 F.sum("seconds").alias("engaged_seconds")))
+
+
+def reading_by_plan_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Which sections the subscribers of each plan read, by the plan in force at each page view."""
+    staged = Staged.load(spark, root)
+    return reading_by_plan(staged.pageviews, staged.subscriptions, staged.articles)
