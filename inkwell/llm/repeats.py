@@ -1,8 +1,8 @@
 """Passages that repeat across or within documents, found by sorting hashes of fixed windows.
 
 A passage repeats if ``WINDOW`` consecutive words occur twice.  Each window
-becomes two hashes of 64 bits, both over all of its words.  They are dealt out by
-ranges and sorted, so equal windows meet in one task, which keeps the earliest.
+becomes two hashes of 64 bits, both over all of its words.  They are dealt out
+and sorted, so equal windows meet in one task, which keeps the earliest.
 No suffix tree is built: longer repeats are runs of repeated windows.
 
 Most passages occur once, and their suffixes would only cost shuffles.  Every
@@ -17,6 +17,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from inkwell.llm.rows import map_rows, map_to_columns
@@ -102,13 +103,18 @@ def node_starts(front: np.ndarray, back: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], (front[1:] != front[:-1]) | (back[1:] != back[:-1])]))
 
 
-def _first_leaves(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The earliest place of each window, from a range's windows in sorted order."""
+def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, at``: the earliest place of each window, from windows in sorted order."""
     before = None
-    for front, back, key, at in rows:
-        if (front, back) != before:
-            yield key, at
-            before = front, back
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        front, back, key, at = (column.to_numpy() for column in batch.columns)
+        first = node_starts(front, back)
+        if before == (front[0], back[0]):
+            first = first[1:]
+        before = front[-1], back[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(at[first])], ["doc_id", "at"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -127,9 +133,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = anchors.join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     suffixes = map_to_columns(known.join(shared, "doc_id").select("doc_id", "text", "anchors"), _suffixes,
                               "front bigint, back bigint, doc_id bigint, at int")
-    subtrees = suffixes.repartitionByRange("front", "back").sortWithinPartitions("front", "back", "doc_id", "at")
-    first = (map_rows(subtrees, _first_leaves, "doc_id bigint, at int", batch_rows=20_000)
-             .groupBy("doc_id").agg(F.collect_list("at").alias("first")))
+    # Hashes spread evenly by themselves; ranges would take a second run of all that comes before, to sample it.
+    dealt = suffixes.repartition("front").sortWithinPartitions("front", "back", "doc_id", "at")
+    first = (dealt.mapInArrow(_first_places, "doc_id bigint, at int").groupBy("doc_id").agg(F.collect_list("at").alias("first")))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text, anchors_, first_ in rows:
