@@ -4,12 +4,13 @@ import datetime as dt
 
 import pytest
 
-from inkwell.plans import activity, audience, sql_text, subscriptions
+from inkwell.plans import activity, audience, bridge, recirculation, sql_text, subscriptions
 from inkwell.plans.tables import Staged
 from inkwell.sources.buckets import BucketedTable
 from tests.oracle import assert_same
 
-JOBS = [activity.active_readers_by_section, audience.audience_cube, subscriptions.reading_by_plan_in_force]
+JOBS = [activity.active_readers_by_section, audience.audience_cube, subscriptions.reading_by_plan_in_force,
+        recirculation.article_recirculation, bridge.subscription_revenue_bridge]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -54,3 +55,19 @@ def test_the_latest_of_several_subscriptions_counts(spark):
                                   "reader_id long, viewed_at timestamp_ntz")
     got = {row.day.day: row.plan_name for row in subscriptions.subscriptions_at_views(views, subs).collect()}
     assert got == {4: "A", 5: "C", 6: "B", 7: "A", 9: "A"}
+
+
+def test_bridge_adds_up(spark, sf01):
+    rows = bridge.subscription_revenue_bridge(spark, sf01).orderBy("report_month").collect()
+    for before, row in zip([None, *rows], rows):
+        assert row.opening_gbp + sum(row[2:7]) == row.closing_gbp
+        assert row.opening_gbp == (before.closing_gbp if before else 0)
+    assert any(row.churned_gbp < 0 for row in rows) and any(row.new_gbp > 0 for row in rows)
+
+
+def test_steps_add_up(spark, sf001):
+    steps = recirculation.article_recirculation(spark, sf001)
+    pageviews = Staged.load(spark, sf001).pageviews.where("viewed_at is not null and article_id is not null")
+    ends = steps.where("next_article_id is null").groupBy().sum("views").first()[0]
+    assert ends == pageviews.select("session_id").where("session_id is not null").distinct().count()
+    assert steps.groupBy("article_id").sum("share_of_views").where("abs(`sum(share_of_views)` - 1) > 1e-9").count() == 0
