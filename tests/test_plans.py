@@ -2,17 +2,24 @@
 
 import pytest
 
-from inkwell.plans import (audience, campaigns, checks, content, dashboards, engagement, readers,
-                           reports, subscriptions)
+from inkwell.plans import (audience, bridge, campaigns, checks, content, dashboards, engagement, readers,
+                           recirculation, reports, subscriptions)
 from inkwell.plans.tables import Staged
 
-JOBS = [engagement.int_article_engagement, engagement.fct_article_performance,
-        readers.dim_readers, readers.rpt_reader_acquisition_funnel,
-        content.rpt_daily_content_performance, campaigns.rpt_ad_campaign_performance,
-        campaigns.campaign_daily_delivery, campaigns.campaign_overlap_by_article_day,
-        subscriptions.rpt_subscription_revenue_daily, reports.combined_metrics_daily,
+JOBS = [engagement.int_article_engagement,
+        campaigns.campaign_daily_delivery, campaigns.campaign_overlap_by_article_day, reports.combined_metrics_daily,
         reports.mrr_on_daily_spine, dashboards.growth_scorecard, checks.orphan_reference_check,
-        audience.top_articles_by_section, audience.approx_daily_reach_by_section]
+        audience.top_articles_by_section, audience.approx_daily_reach_by_section, audience.audience_cube,
+        subscriptions.reading_by_plan_in_force, recirculation.article_recirculation, bridge.subscription_revenue_bridge]
+# Marts as they are computed: the jobs of the same names return stored tables, whose plans are mere scans.
+MARTS = {
+    "fct_article_performance": reports.fact_of,
+    "dim_readers": readers.dim_readers_of,
+    "rpt_reader_acquisition_funnel": lambda s: readers.acquisition_funnel(readers.dim_readers_of(s), s.paywall),
+    "rpt_daily_content_performance": content.daily_content_of,
+    "rpt_ad_campaign_performance": lambda s: campaigns.ad_campaign_performance(s.campaigns, s.articles, s.pageviews),
+    "rpt_subscription_revenue_daily": lambda s: subscriptions.subscription_revenue_daily(s.subscriptions),
+}
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct",
              "PythonUDF"]
@@ -29,6 +36,14 @@ def test_no_python_and_no_nested_loops(spark, sf001, job):
         assert op not in text, op
 
 
+@pytest.mark.parametrize("mart", MARTS)
+def test_marts_have_no_python_and_no_nested_loops(spark, sf001, mart):
+    text = plan_text(MARTS[mart](Staged.load(spark, sf001)))
+    assert "Exchange" in text
+    for op in FORBIDDEN:
+        assert op not in text, op
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(engagement.int_article_engagement(spark, sf001))
     pageview_scan = [line for line in text.splitlines()
