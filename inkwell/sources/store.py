@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -122,6 +123,11 @@ class VersionedTable:
         return self.spark.read.parquet(*[os.path.join(self.path, folders[n])
                                          for n in sorted(folders) if n >= first])
 
+    def read_versions(self, versions: Collection[int]) -> DataFrame:
+        """The rows of the given committed versions together."""
+        folders = self._committed_folders()
+        return self.spark.read.parquet(*[os.path.join(self.path, folders[n]) for n in sorted(versions)])
+
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and return its number once committed.
 
