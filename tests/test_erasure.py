@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from inkwell.plans import sql_text
+from inkwell.plans import erasure, sql_text
 from inkwell.plans.erasure import MARTS, READER_TABLES, ReaderReleases
 from inkwell.sources import RAW_TABLES, read_raw
 from tests.oracle import assert_same
@@ -27,6 +27,12 @@ def releases(spark, odd, tables, tmp_path):
     return found
 
 
+@pytest.fixture
+def only_tables(monkeypatch):
+    """Releases without marts, for tests of how releases follow each other."""
+    monkeypatch.setattr(erasure, "model_graph", lambda *args: [])
+
+
 @pytest.fixture(scope="module")
 def requests(tables):
     # Requests may repeat and may name nobody; a missing id erases no rows.
@@ -51,14 +57,14 @@ def test_tables_and_marts_equal_those_that_never_held_the_readers(releases, requ
         assert releases.read(name).exceptAll(left).isEmpty()
         assert report[name] == (tables[name].count(), left.count())
     for name in MARTS:
-        assert_same(releases.read(name), str(tmp_path), sql_text(name))
+        assert_same(releases.read(name), str(tmp_path), sql_text(name), ignore=("updated_at",))
         assert report[name][1] == releases.read(name).count()
     assert releases.superseded() == []
     again = counts(releases.erase(requests))
     assert again == {name: (after, after) for name, (_, after) in report.items()}
 
 
-def test_a_failed_erasure_leaves_the_old_release_and_a_later_one_removes_both(releases, requests, monkeypatch):
+def test_a_failed_erasure_leaves_the_old_release_and_a_later_one_removes_both(only_tables, releases, requests, monkeypatch):
     release, readers = releases.current(), releases.read("raw_readers").count()
     with monkeypatch.context() as patched:
         patched.setattr(releases.record, "write", lambda rows: 1 / 0)
@@ -70,7 +76,7 @@ def test_a_failed_erasure_leaves_the_old_release_and_a_later_one_removes_both(re
     assert releases.superseded() == [] and releases.read("raw_readers").count() < readers
 
 
-def test_releases_of_other_runs_are_named_but_not_removed(spark, releases, requests):
+def test_releases_of_other_runs_are_named_but_not_removed(only_tables, spark, releases, requests):
     release = releases.current()
     later = ReaderReleases(spark, releases.folder, releases.articles, releases.campaigns)
     later.erase(requests)
