@@ -26,3 +26,11 @@ def test_stages(spark, sf001):
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert tokens.count() == docs.count()
     assert corpus_pipeline.run(spark, sf001).count() > 0
+
+
+def test_empty_tables_give_an_empty_result(spark, sf001, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        table.limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert tokens.count() == 0 and "n_tokens" in tokens.columns
