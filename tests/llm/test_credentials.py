@@ -47,3 +47,10 @@ def test_keys_in_one_case(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {row.doc_id: row.spans for row in scan_secrets(docs, F.col("source"), F.col("source")).collect()}
     assert got == {n: "owned:4:24" if n < 3 else "" for n, *_ in rows}
+
+
+def test_repeated_rows_each_get_the_same_result(spark):
+    rows = [(1, f"api_key = '{KEY}'", "mine")] * 3 + [(2, f"see {KEY}", "mine")] * 2 + [(None, None, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = sorted((str(row.doc_id), row.spans.split(",")[0]) for row in scan_secrets(docs, F.col("source"), F.col("source")).collect())
+    assert got == [("1", "assign:0:31")] * 3 + [("2", "owned:4:24")] * 2 + [("None", "")] * 2

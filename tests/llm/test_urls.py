@@ -94,3 +94,10 @@ def test_a_left_out_seed_is_found_by_its_neighbours(spark):
                                    for n in range(305)], "page_id long, url string, html string")
     got = {row.host: row.verdict for row in judge_urls(pages, rules=(), seeds=("pills",)).collect()}
     assert (got["cheapcasino.com"], got["garden.com"]) == ("block", "allow")
+
+
+def test_repeated_rows_each_get_a_verdict(spark):
+    pages = [(1, "http://a.org/fr/", "garden")] * 3 + [(1, "http://a.org/en/", "garden")] + [(None, None, None)] * 2
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)).collect()
+    assert sorted((row.page_id or 0, row.path, row.rule or "") for row in got) == [
+        (0, "", "")] * 2 + [(1, "/en/", "")] + [(1, "/fr/", "org/fr/")] * 3
