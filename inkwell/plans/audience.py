@@ -7,13 +7,18 @@ aggregate map-side like a sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import combinations
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import day_of, month_start
 from inkwell.operators.approx import approx_distinct, approx_quantiles, top_k_per_group
 from inkwell.plans.reports import fact_of
 from inkwell.plans.tables import Staged
+from inkwell.sources.store import store_as
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -82,25 +87,61 @@ def top_articles_by_section(spark: SparkSession, root: str) -> DataFrame:
 CUBE_DIMENSIONS = ["view_month", "section", "device_type", "traffic_source"]
 
 
+def numbered_cells(cells: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """``cells`` with a number ``cell`` that has a field of bits for each cube dimension, and the masks of these fields.
+
+    Cells with the same value, NULL included, have the same bits in its field.
+    """
+    sizes, masks, used = cells.agg(*[F.count_distinct(name) for name in CUBE_DIMENSIONS]).first(), {}, 0
+    number = F.lit(0).cast("bigint")
+    for name, size in zip(CUBE_DIMENSIONS, sizes):
+        in_order = Window.orderBy("value")  # over one row per value
+        values = cells.select(F.col(name).alias("value")).distinct().select(
+            "value", (F.row_number().over(in_order) - 1).cast("bigint").alias(f"{name}_number"))
+        cells = cells.join(values, F.col(name).eqNullSafe(F.col("value"))).drop("value")
+        number = number + F.shiftleft(f"{name}_number", used)
+        width = size.bit_length()
+        masks[name] = ((1 << width) - 1) << used
+        used += width
+    if used > 63:
+        raise OverflowError(f"the values of {', '.join(CUBE_DIMENSIONS)} need {used} bits, more than a number has")
+    return cells.withColumn("cell", number).drop(*[f"{name}_number" for name in CUBE_DIMENSIONS]), masks
+
+
 def audience_cube_of(pageviews: DataFrame, articles: DataFrame) -> DataFrame:
-    """Audience figures of known articles' views for every subset of four dimensions, from one scan.
+    """Audience figures of known articles' views for every subset of four dimensions.
 
     ``grouped_by`` names the dimensions broken out, which tells a NULL value
-    from a subtotal.  Readers and sessions are exact at every level.  Views are
-    reduced to one row per reader, session and article before the join, so the
-    cube repeats those rather than every view.
+    from a subtotal.  Readers and sessions are exact at every level.  Each one is
+    reduced to the set of cells, the finest combinations, in which it occurs.
+    Those with the same set are counted together, and only sets are broken out
+    into subtotals, not views.
     """
-    keys = ["view_month", "device_type", "traffic_source", "reader_id", "session_id"]
-    views = (pageviews.where(F.col("article_id").isNotNull())
-             .withColumn("view_month", month_start("viewed_at")).groupBy("article_id", *keys)
-             .agg(F.count(F.lit(1)).alias("views"), F.sum("engaged_seconds").alias("seconds")))
-    names = [F.when(F.grouping(name) == 0, F.lit(name)) for name in CUBE_DIMENSIONS]
-    cube = views.join(articles.select("article_id", "section"), "article_id").cube(*CUBE_DIMENSIONS).agg(
-        F.concat_ws(",", *names).alias("grouped_by"), F.sum("views").alias("pageviews"),
-        F.count_distinct("reader_id").alias("unique_readers"), F.count_distinct("session_id").alias("sessions"),
-        F.sum("seconds").alias("engaged_seconds"))
-    return cube.where("pageviews > 0").select(
-        "grouped_by", *CUBE_DIMENSIONS, "pageviews", "unique_readers", "sessions", "engaged_seconds")
+    views = (pageviews.where(F.col("article_id").isNotNull()).withColumn("view_month", month_start("viewed_at"))
+             .join(articles.select("article_id", "section"), "article_id"))
+    cells, masks = numbered_cells(store_as(views.groupBy(*CUBE_DIMENSIONS).agg(
+        F.count(F.lit(1)).alias("pageviews"), F.sum("engaged_seconds").alias("engaged_seconds")), "audience_cells"))
+    subsets = F.array(*[
+        F.struct(F.lit(",".join(names)).alias("grouped_by"), F.lit(sum(masks[n] for n in names)).cast("bigint").alias("mask"))
+        for size in range(len(masks) + 1) for names in combinations(masks, size)])
+    own = cells.select("cell", *[F.col(name).alias(f"own_{name}") for name in CUBE_DIMENSIONS])
+    numbered = views.join(own, reduce(and_, [F.col(n).eqNullSafe(F.col(f"own_{n}")) for n in CUBE_DIMENSIONS]))
+
+    def distinct(column: str, name: str) -> DataFrame:
+        sets = (numbered.where(F.col(column).isNotNull()).groupBy(column)
+                .agg(F.sort_array(F.collect_set("cell")).alias("cells")).groupBy("cells").agg(F.count(F.lit(1)).alias("ids")))
+        groups = F.flatten(F.transform(subsets, lambda subset: F.transform(
+            F.array_distinct(F.transform("cells", lambda cell: cell.bitwiseAND(subset.mask))),
+            lambda group: F.struct(subset.grouped_by.alias("grouped_by"), group.alias("group")))))
+        return sets.select("ids", F.inline(groups)).groupBy("grouped_by", "group").agg(F.sum("ids").alias(name))
+
+    totals = cells.select("*", F.inline(subsets)).groupBy("grouped_by", F.col("cell").bitwiseAND(F.col("mask")).alias("group")).agg(
+        *[F.max(F.when(F.col("mask").bitwiseAND(F.lit(masks[n])) != 0, F.col(n))).alias(n) for n in CUBE_DIMENSIONS],
+        F.sum("pageviews").alias("pageviews"), F.sum("engaged_seconds").alias("engaged_seconds"))
+    counted = (totals.join(distinct("reader_id", "unique_readers"), ["grouped_by", "group"], "left")
+               .join(distinct("session_id", "sessions"), ["grouped_by", "group"], "left"))
+    return counted.select("grouped_by", *CUBE_DIMENSIONS, "pageviews", *[
+        F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("unique_readers", "sessions")], "engaged_seconds")
 
 
 def audience_cube(spark: SparkSession, root: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from inkwell.plans import audience, sql_text
@@ -82,3 +84,22 @@ def test_quantiles_within_rank_tolerance(spark, sf01):
             target = math.ceil(q * len(vals))
             ok_rank = rank_lo - 0.01 * len(vals) <= target <= rank_hi + 0.01 * len(vals)
             assert ok_rank or abs(est - exact) <= 0.05 * abs(exact)
+
+
+def test_cube_counts_ids_once_without_multiplying_views(spark):
+    month = dt.datetime(2025, 5, 3, 12)
+    views = spark.createDataFrame(
+        [(1, 7, "a", month, "mobile", None, 5), (2, 7, "a", month, "mobile", "search", None), (1, 8, "b", month, "desktop", None, 1),
+         (1, None, None, None, "mobile", None, None), (3, 9, "c", month, "mobile", None, 1), (None, 9, "c", month, "mobile", None, 1)],
+        "article_id long, reader_id long, session_id string, viewed_at timestamp_ntz, device_type string, traffic_source string, "
+        "engaged_seconds long")
+    articles = spark.createDataFrame([(1, "news"), (2, None)], "article_id long, section string")
+    cube = audience.audience_cube_of(views, articles)
+    got = {tuple(row)[:5]: tuple(row)[5:] for row in cube.collect()}
+    assert got["", None, None, None, None] == (4, 2, 2, 6)
+    assert got["device_type", None, None, "mobile", None] == (3, 1, 1, 5)
+    assert got["section", None, None, None, None] == (1, 1, 1, None)
+    assert got["view_month", None, None, None, None] == (1, 0, 0, None)
+    assert got["traffic_source", None, None, None, None] == (3, 2, 2, 6)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    assert audience.audience_cube_of(views.limit(0), articles).count() == 0
