@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.operators.distinct import totals_with_distinct
 from inkwell.sources import RAW_SCHEMAS, read_raw
 from inkwell.sources.csv import csv_text, load_seed_csv, write_seed_csv
 from inkwell.sources.store import job_folder, store_as
@@ -16,19 +17,20 @@ from inkwell.sources.store import job_folder, store_as
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, NULLs, distinct values, and the extremes spelt as in a seed CSV.
 
-    One aggregate reads the table once for all columns.  Distinct values are
-    counted exactly by Spark's two-level aggregate, which spreads them over tasks.
+    Distinct values are counted exactly, column by column, so that no row is
+    repeated for each of its columns.
     """
     fields = df.schema.fields
-    totals = df.agg(F.count(F.lit(1)).alias("row_count"), *[
-        F.struct(F.count(f.name).alias("filled"), F.count_distinct(f.name).alias("different"),
-                 F.min(f.name).alias("low"), F.max(f.name).alias("high")).alias(f.name) for f in fields])
+    measures = {"row_count": F.count(F.lit(1))}
+    for f in fields:
+        measures |= {f"{f.name}_filled": F.count(f.name), f"{f.name}_low": F.min(f.name), f"{f.name}_high": F.max(f.name)}
+    totals = totals_with_distinct(df, [], measures, {f"{f.name}_different": f.name for f in fields})
     rows = F.array(*[F.struct(
         F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"), F.col("row_count"),
-        (F.col("row_count") - F.col(f"{f.name}.filled")).alias("null_count"),
-        F.col(f"{f.name}.different").alias("distinct_count"),
-        csv_text(F.col(f"{f.name}.low"), f.dataType).alias("min_value"),
-        csv_text(F.col(f"{f.name}.high"), f.dataType).alias("max_value")) for f in fields])
+        (F.col("row_count") - F.col(f"{f.name}_filled")).alias("null_count"),
+        F.col(f"{f.name}_different").alias("distinct_count"),
+        csv_text(F.col(f"{f.name}_low"), f.dataType).alias("min_value"),
+        csv_text(F.col(f"{f.name}_high"), f.dataType).alias("max_value")) for f in fields])
     return totals.select(F.inline(rows))
 
 
