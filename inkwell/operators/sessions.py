@@ -3,8 +3,9 @@
 Each view opens the interval [t, t + gap); a session is a maximal run of
 overlapping intervals, so a view ``gap`` or more after the previous one
 starts a new session.  Merging runs in two levels so that no single task
-sees all views of one reader: views are first merged per (reader, hour),
-then the much smaller set of per-hour islands is merged per reader.  Merging
+sees all views of one reader: intervals that start in the same time slot of
+length ``gap`` always overlap, so a plain aggregate makes them one without sorting
+them; then the islands of all slots are merged per reader.  Merging
 is associative, so the result equals merging all views at once.
 """
 
@@ -13,25 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ISLAND_COLUMNS = ["session_start", "session_end", "pageviews", "engaged_seconds",
-                  "seconds_counted"]
+TOTALS = ["pageviews", "engaged_seconds", "seconds_counted"]
 
 
 def _merge(intervals: DataFrame, *partition: str) -> DataFrame:
-    """Merge overlapping [session_start, session_end) intervals within ``partition``."""
+    """Merge overlapping [session_start, session_end) intervals within ``partition``.
+
+    Every step follows the order of one sort.  The last interval of a session has the running
+    totals at its end, from which those at the end of the session before are taken off.
+    """
     order = Window.partitionBy(*partition).orderBy("session_start", "session_end")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = intervals.withColumn(
-        "_new", F.when(F.col("session_start") >= F.max("session_end").over(before), 1)
-        .when(F.max("session_end").over(before).isNull(), 1).otherwise(0))
-    numbered = flagged.withColumn("_island", F.sum("_new").over(upto))
-    return numbered.groupBy(*partition, "_island").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("pageviews").alias("pageviews"),
-        F.sum("engaged_seconds").alias("engaged_seconds"),
-        F.sum("seconds_counted").alias("seconds_counted")).drop("_island")
+    opens = F.coalesce(F.col("session_start") >= F.max("session_end").over(before), F.lit(True))
+    running = intervals.withColumn("_opens", opens).withColumns({
+        "_start": F.max(F.when(F.col("_opens"), F.col("session_start"))).over(upto),
+        "_end": F.max("session_end").over(upto),
+        "_closes": F.coalesce(F.lead("_opens").over(order), F.lit(True)),
+        **{f"_{name}": F.coalesce(F.sum(name).over(upto), F.lit(0)) for name in TOTALS}})
+    return running.where("_closes").select(
+        *partition, F.col("_start").alias("session_start"), F.col("_end").alias("session_end"),
+        *[(F.col(f"_{name}") - F.lag(f"_{name}", 1, 0).over(order)).alias(name) for name in TOTALS])
 
 
 def view_intervals(views: DataFrame, key: str, ts: str, gap_minutes: int,
@@ -47,10 +50,16 @@ def view_intervals(views: DataFrame, key: str, ts: str, gap_minutes: int,
                     .alias("seconds_counted")))
 
 
-def merge_intervals(intervals: DataFrame, *keys: str) -> DataFrame:
-    """Merge session intervals (or islands) per ``keys`` in two levels: per hour, then over all hours."""
-    by_hour = _merge(intervals.withColumn("_hour", F.date_trunc("hour", "session_start")), *keys, "_hour")
-    return _merge(by_hour.drop("_hour"), *keys)
+def merge_intervals(intervals: DataFrame, *keys: str, gap_minutes: int) -> DataFrame:
+    """Merge session intervals (or islands) per ``keys`` in two levels: per time slot, then over all slots.
+
+    None may be shorter than ``gap_minutes``.
+    """
+    slot = F.window("session_start", f"{gap_minutes} minutes").start.alias("_slot")
+    by_slot = intervals.groupBy(*keys, slot).agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        *[F.sum(name).alias(name) for name in TOTALS])
+    return _merge(by_slot.drop("_slot"), *keys)
 
 
 def finish_sessions(islands: DataFrame, *keys: str) -> DataFrame:
