@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from inkwell.operators.sessions import finish_sessions, merge_intervals, view_intervals
 
 START = dt.datetime(2025, 3, 29, 22)
@@ -41,3 +43,12 @@ def test_merging_sorts_once_and_keeps_no_table_of_all_sessions(spark):
     plan = merge_intervals(views, "reader_id", gap_minutes=30)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1
     assert plan.count("HashAggregate(") == 2  # of each time slot, before and after the shuffle
+
+
+def test_sessions_end_at_midnight_when_merged_by_day(spark):
+    late = [(1, START + dt.timedelta(minutes=m), 5) for m in (100, 115, 125, 150, 180)]  # midnight is at 120
+    by_day = intervals(spark, late, 30).withColumn("session_date", F.to_date("session_start"))
+    merged = merge_intervals(by_day, "reader_id", "session_date", gap_minutes=30)
+    assert sorted((row.session_date.day, row.pageviews) for row in merged.collect()) == [(29, 2), (30, 1), (30, 2)]
+    plan = merge_intervals(by_day, "reader_id", "session_date", gap_minutes=30)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate(") == 2 and plan.count("Sort [") == 1
