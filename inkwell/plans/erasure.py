@@ -88,6 +88,11 @@ class ReaderReleases:
         """
         before = self.record.read().select("resource", F.col("row_count").alias("rows_before"))
         tables = {name: self.read(name) for name in READER_TABLES}
-        after = self.publish({name: rows.join(requests, "reader_id", "left_anti").select(rows.columns)
-                              for name, rows in tables.items()})
+        # Every table is checked against the requests, which are worked out once.  No table may hold them, so they are cached.
+        requests = requests.select("reader_id").distinct().persist()
+        try:
+            after = self.publish({name: rows.join(requests, "reader_id", "left_anti").select(rows.columns)
+                                  for name, rows in tables.items()})
+        finally:
+            requests.unpersist()
         return before.join(after.select("resource", F.col("row_count").alias("rows_after")), "resource")

@@ -81,3 +81,15 @@ def test_releases_of_other_runs_are_named_but_not_removed(only_tables, spark, re
     later = ReaderReleases(spark, releases.folder, releases.articles, releases.campaigns)
     later.erase(requests)
     assert later.superseded() == [release]
+
+
+def test_requests_are_worked_out_once_for_all_tables(only_tables, spark, releases):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    releases.erase(spark.range(500).select(F.col("id").alias("reader_id")).mapInArrow(counted, "reader_id long"))
+    assert seen.value == 500
