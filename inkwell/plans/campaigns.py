@@ -107,7 +107,9 @@ def ad_campaign_performance(campaigns: DataFrame, articles: DataFrame,
     counts once.
     """
     known = known_campaigns(campaigns, articles)
-    delivery = campaign_delivery(known, pageviews)
+    # Most articles carry no campaign, so their views are dropped before any are shuffled.
+    booked = pageviews.join(campaigns.select("article_id"), "article_id", "left_semi")
+    delivery = campaign_delivery(known, booked)
     joined = known.join(delivery, "campaign_id", "left")
     delivered = F.coalesce("delivered_impressions", F.lit(0)).cast("bigint")
     return joined.select(

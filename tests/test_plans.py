@@ -55,3 +55,11 @@ def test_filters_reach_the_scan(spark, sf001):
     staged = Staged.load(spark, sf001)
     text = plan_text(content.send_branch(staged.sends, staged.articles))
     assert "PushedFilters: [IsNotNull(article_id)]" in text
+
+
+def test_campaign_report_takes_only_views_of_booked_articles(spark, sf001, monkeypatch):
+    staged, taken, delivery = Staged.load(spark, sf001), [], campaigns.campaign_delivery
+    monkeypatch.setattr(campaigns, "campaign_delivery", lambda known, views: taken.append(views) or delivery(known, views))
+    campaigns.ad_campaign_performance(staged.campaigns, staged.articles, staged.pageviews)
+    booked = staged.pageviews.join(staged.campaigns.select("article_id").distinct(), "article_id")
+    assert 0 < taken[0].count() == booked.count() < staged.pageviews.count()
