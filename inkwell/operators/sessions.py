@@ -7,6 +7,9 @@ sees all views of one reader: intervals that start in the same time slot of
 length ``gap`` always overlap, so a plain aggregate makes them one without sorting
 them; then the islands of all slots are merged per reader.  Merging
 is associative, so the result equals merging all views at once.
+
+Islands that were merged before are few for each reader, at most one for each ``gap`` of time,
+so those of several batches are sorted and merged directly.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 TOTALS = ["pageviews", "engaged_seconds", "seconds_counted"]
 
 
-def _merge(intervals: DataFrame, *partition: str) -> DataFrame:
-    """Merge overlapping [session_start, session_end) intervals within ``partition``.
+def merge_islands(intervals: DataFrame, *partition: str) -> DataFrame:
+    """Merge overlapping [session_start, session_end) intervals within ``partition`` in one level.
 
+    It suits islands of earlier merges; views come in too many rows for each reader.
     Every step follows the order of one sort.  The last interval of a session has the running
     totals at its end, from which those at the end of the session before are taken off.
     """
@@ -59,7 +63,7 @@ def merge_intervals(intervals: DataFrame, *keys: str, gap_minutes: int) -> DataF
     by_slot = intervals.groupBy(*keys, slot).agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         *[F.sum(name).alias(name) for name in TOTALS])
-    return _merge(by_slot.drop("_slot"), *keys)
+    return merge_islands(by_slot.drop("_slot"), *keys)
 
 
 def finish_sessions(islands: DataFrame, *keys: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from inkwell.operators.sessions import finish_sessions, merge_intervals, view_intervals
+from inkwell.operators.sessions import finish_sessions, merge_intervals, merge_islands, view_intervals
+from inkwell.streaming import jobs
 
 START = dt.datetime(2025, 3, 29, 22)
 
@@ -52,3 +54,17 @@ def test_sessions_end_at_midnight_when_merged_by_day(spark):
     assert sorted((row.session_date.day, row.pageviews) for row in merged.collect()) == [(29, 2), (30, 1), (30, 2)]
     plan = merge_intervals(by_day, "reader_id", "session_date", gap_minutes=30)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("HashAggregate(") == 2 and plan.count("Sort [") == 1
+
+
+def test_islands_of_several_batches_merge_like_all_views(spark):
+    views = [(reader, START + dt.timedelta(minutes=m), m % 3 or None) for reader in (1, 2) for m in range(0, 400, 19 + reader * 9)]
+    parts = [merge_intervals(intervals(spark, views[k::4], 30), "reader_id", gap_minutes=30) for k in range(4)]
+    merged = merge_islands(parts[0].union(parts[1]).union(parts[2]).union(parts[3]), "reader_id")
+    got = sorted(map(tuple, finish_sessions(merged, "reader_id").collect()), key=lambda row: row[:2])
+    assert got == sessions(views, dt.timedelta(minutes=30))
+
+
+@pytest.mark.parametrize("job", [jobs.streaming_reader_sessions, jobs.streaming_reader_sessions_by_day])
+def test_stored_sessions_are_read_without_a_table_of_them_all(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(" not in plan and plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
